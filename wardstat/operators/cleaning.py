@@ -58,6 +58,14 @@ def clean_narrow(staged: DataFrame,
     )
 
 
+def wide_keep_condition(patient: str = presets.PATIENT_COLUMN, gender: str = "gender"):
+    """Row filter of the wide clean table on raw text: patient present (not null, not '?')
+    and gender present and not excluded."""
+    p, g = F.col(patient), F.col(gender)
+    return (p.isNotNull() & (p != "?") & g.isNotNull() & (g != "?")
+            & ~g.isin(list(presets.EXCLUDED_GENDERS)))
+
+
 def clean_wide(raw: DataFrame,
                positives: Sequence[str] = presets.READMITTED_30_DAY_LABELS,
                measures: Sequence[str] = presets.WIDE_MEASURES,
