@@ -53,3 +53,88 @@ def rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("dimension", "group_value")
             .agg(F.count(F.lit(1)).alias("encounters"),
                  F.avg(F.col(TARGET).cast("double")).alias("readmission_fraction")))
+
+
+def rate_by_specialty_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission rate per broad specialty group of the wide clean rows."""
+    from wardstat.operators.cleaning import specialty_group
+
+    df = specialty_group(common.wide(spark, data_dir).select("medical_specialty", "readmitted_binary"),
+                         common.table(spark, data_dir, "specialty_groups"))
+    return rates.ranked_rates(df, "readmitted_binary", "specialty_group")
+
+
+def rate_by_discharge_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission rate per discharge disposition code with its description.
+
+    The rates are aggregated first; only the (few) aggregated rows meet the lookup.
+    """
+    from wardstat.plans.codes import lookups
+    from wardstat.sources.lookups import decode_codes
+
+    grouped = rates.outcome_rate(common.wide(spark, data_dir), "readmitted_binary", ["discharge_disposition_id"])
+    decoded = decode_codes(grouped, lookups(spark, data_dir), {"discharge_disposition_id": "description"})
+    return decoded.select("discharge_disposition_id", "description", "total_encounters",
+                          "readmitted_count", "readmission_rate")
+
+
+def diagnosis_groups_all_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission rate per diagnosis group for diagnosis positions 1, 2 and 3."""
+    from wardstat.functions.codes import diagnosis_group
+
+    df = common.wide(spark, data_dir)
+    pairs = F.array(*[F.struct(F.lit(i).alias("position"), diagnosis_group(f"diag_{i}").alias("diagnosis_group"))
+                      for i in (1, 2, 3)])
+    return rates.outcome_rate(df.select(F.inline(pairs), "readmitted_binary"), "readmitted_binary",
+                              ["position", "diagnosis_group"])
+
+
+def drug_status_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission rate per diabetes drug and prescription status (23 drugs, one scan)."""
+    df = common.wide(spark, data_dir)
+    pairs = F.array(*[F.struct(F.lit(d).alias("drug"), F.col(d).alias("status")) for d in presets.DRUG_COLUMNS])
+    return rates.outcome_rate(df.select(F.inline(pairs), "readmitted_binary"), "readmitted_binary",
+                              ["drug", "status"])
+
+
+def outcome_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of each numeric measure with the 30-day target, one aggregate;
+    null when either side is constant."""
+    df = common.narrow(spark, data_dir)
+    t = F.col(TARGET).cast("double")
+    aggs = [F.count(F.lit(1)).alias("n"), F.var_pop(t).alias("vt")]
+    for i, m in enumerate(presets.NUMERIC_FEATURES):
+        x = F.col(m).cast("double")
+        aggs += [F.corr(x, t).alias(f"r{i}"), F.var_pop(x).alias(f"v{i}")]
+    one = df.agg(*aggs)
+    rows = F.array(*[F.struct(
+        F.lit(m).alias("feature"),
+        F.when((F.col(f"v{i}") > 0) & (F.col("vt") > 0), F.col(f"r{i}")).alias("correlation"),
+        F.col("n").alias("n")) for i, m in enumerate(presets.NUMERIC_FEATURES)])
+    return one.select(F.inline(rows))
+
+
+def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of prior emergency visits per target value.
+
+    The values are reduced to a histogram (target, value, count) by a partial aggregate;
+    exact interpolated quartiles come from ``percentile`` with the counts as frequencies,
+    and the whiskers and outliers from one more pass over the histogram.
+    """
+    from wardstat.operators.distribution import box_plot
+
+    return box_plot(common.narrow(spark, data_dir), "number_emergency_visits", TARGET)
+
+
+def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of each numeric measure per target value (mergeable sketches,
+    rank error at most 1/10000 of n), with exact counts."""
+    df = common.narrow(spark, data_dir)
+    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v"))
+                      for m in presets.NUMERIC_FEATURES])
+    long = df.select(TARGET, F.inline(pairs))
+    q = F.percentile_approx("v", [0.25, 0.5, 0.75], 10000)
+    return (long.groupBy(TARGET, "measure")
+            .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+            .select(TARGET, "measure", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
+                    F.col("q")[2].alias("q3")))
