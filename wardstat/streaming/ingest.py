@@ -65,7 +65,7 @@ def start_current_versions(spark: SparkSession, source: DataFrame, root: str, on
 
 def read_current_versions(spark: SparkSession, root: str) -> DataFrame:
     """The current versions from the epoch log (copies of replayed epochs collapse)."""
-    log = spark.read.parquet(os.path.join(root, "log")).drop(EPOCH)
+    log = spark.read.parquet(os.path.join(root, "log", "epoch-*")).drop(EPOCH)
     return latest_versions(log)
 
 
@@ -92,7 +92,7 @@ def start_batch_quality(spark: SparkSession, source: DataFrame, root: str, once:
 
 def read_batch_quality(spark: SparkSession, root: str) -> DataFrame:
     """The latest running totals per batch: the row of the highest epoch."""
-    log = spark.read.parquet(os.path.join(root, "log"))
+    log = spark.read.parquet(os.path.join(root, "log", "epoch-*"))
     cols = [c for c in log.columns if c not in ("load_batch", EPOCH)]
     latest = log.groupBy("load_batch").agg(F.max_by(F.struct(*cols), F.col(EPOCH)).alias("__s"))
     return latest.select("load_batch", "__s.*")
