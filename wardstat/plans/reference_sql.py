@@ -106,3 +106,270 @@ FROM ({CLEAN_NARROW_SQL}) c
 GROUP BY primary_diagnosis_group
 ORDER BY readmission_rate DESC, primary_diagnosis_group
 """
+
+STAGE_ENCOUNTERS_SQL = STAGED_ENCOUNTERS_SQL
+
+BUILD_CLEAN_NARROW_SQL = CLEAN_NARROW_SQL
+
+PREVIEW_ROWS_SQL = f"SELECT * FROM ({STAGED_ENCOUNTERS_SQL}) s ORDER BY encounter_id LIMIT 5"
+
+
+def _distribution(col: str, out: str, order: bool) -> str:
+    tail = f" ORDER BY {out} NULLS LAST" if order else ""
+    return f"""
+SELECT {col} AS {out}, CAST(count(*) AS BIGINT) AS encounter_count,
+       {_rate('count(*)', '(SELECT count(*) FROM (' + STAGED_ENCOUNTERS_SQL + ') t)')} AS percentage
+FROM ({STAGED_ENCOUNTERS_SQL}) s GROUP BY {col}{tail}
+"""
+
+
+AGE_DISTRIBUTION_SQL = _distribution("age", "age", True)
+OUTCOME_DISTRIBUTION_SQL = _distribution("readmitted_flag", "readmitted_flag", False)
+
+STAY_BY_RAW_OUTCOME_SQL = f"""
+SELECT readmitted_flag, CAST(count(*) AS BIGINT) AS encounters,
+       {_mean('sum(length_of_stay)', 'count(length_of_stay)')} AS avg_length_of_stay
+FROM ({STAGED_ENCOUNTERS_SQL}) s GROUP BY readmitted_flag
+"""
+
+INCLUSION_CRITERIA_SQL = f"""
+WITH s AS ({STAGED_ENCOUNTERS_SQL}),
+f AS (SELECT coalesce(length_of_stay BETWEEN 1 AND 14, false) AS a,
+             coalesce(primary_diagnosis_code IS NOT NULL AND primary_diagnosis_code NOT IN ('', '?'), false) AS b,
+             coalesce(num_medications >= 1, false) AS c FROM s)
+SELECT * FROM (
+  SELECT 'stay_1_to_14' AS criterion, CAST(count(*) FILTER (WHERE a) AS BIGINT) AS eligible,
+         CAST(count(*) FILTER (WHERE NOT a) AS BIGINT) AS ineligible FROM f
+  UNION ALL SELECT 'valid_primary_diagnosis', CAST(count(*) FILTER (WHERE b) AS BIGINT),
+         CAST(count(*) FILTER (WHERE NOT b) AS BIGINT) FROM f
+  UNION ALL SELECT 'has_medication', CAST(count(*) FILTER (WHERE c) AS BIGINT),
+         CAST(count(*) FILTER (WHERE NOT c) AS BIGINT) FROM f
+  UNION ALL SELECT 'all_criteria', CAST(count(*) FILTER (WHERE a AND b AND c) AS BIGINT),
+         CAST(count(*) FILTER (WHERE NOT (a AND b AND c)) AS BIGINT) FROM f)
+"""
+
+TABLE_SHAPE_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS row_count,
+       CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = 'encounter_extract') AS INTEGER) AS column_count
+FROM encounter_extract
+"""
+
+KEY_SUMMARY_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS total_encounters,
+       CAST(count(DISTINCT CASE WHEN patient_nbr <> '?' THEN patient_nbr END) AS BIGINT) AS distinct_patients,
+       CAST(count(*) - count(DISTINCT encounter_id) AS BIGINT) AS duplicate_encounters
+FROM encounter_extract
+"""
+
+VALUE_COUNTS_SQL = """
+SELECT 'age' AS column_name, age AS value, CAST(count(*) AS BIGINT) AS row_count FROM encounter_extract GROUP BY age
+UNION ALL
+SELECT 'readmitted', readmitted, CAST(count(*) AS BIGINT) FROM encounter_extract GROUP BY readmitted
+"""
+
+ENCOUNTERS_PER_PATIENT_SQL = """
+SELECT patient_nbr, CAST(count(DISTINCT encounter_id) AS BIGINT) AS encounters, CAST(count(*) AS BIGINT) AS rows
+FROM encounter_extract WHERE patient_nbr IS NOT NULL AND patient_nbr <> '?' GROUP BY patient_nbr
+"""
+
+NUMERIC_RANGES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, min(v) AS min_value, max(v) AS max_value, avg(v) AS mean_value, "
+    f"CAST(count(v) AS BIGINT) AS non_null FROM (SELECT {_int(c, 'BIGINT')} AS v FROM encounter_extract)"
+    for c in presets.EXTRACT_MEASURES)
+
+DUPLICATE_KEYS_SQL = """
+SELECT encounter_id, CAST(count(*) AS BIGINT) AS occurrence_count FROM encounter_extract
+WHERE encounter_id IS NOT NULL GROUP BY encounter_id HAVING count(*) > 1
+"""
+
+_Q = "nullif({c}, '?')"
+RAW_QUALITY_REPORT_SQL = f"""
+WITH e AS (SELECT nullif(encounter_id, '?') AS enc, nullif(patient_nbr, '?') AS pat, nullif(gender, '?') AS g,
+                  nullif(diag_1, '?') AS d, nullif(age, '?') AS a, nullif(time_in_hospital, '?') AS t
+           FROM encounter_extract),
+c AS (SELECT
+  count(*) - count(DISTINCT enc) - max(CASE WHEN enc IS NULL THEN 1 ELSE 0 END) AS duplicate_encounters,
+  count(*) FILTER (WHERE enc IS NULL) AS null_encounters,
+  count(*) FILTER (WHERE pat IS NULL) AS null_patients,
+  count(*) FILTER (WHERE enc IS NULL OR pat IS NULL) AS rows_missing_any_key,
+  count(*) FILTER (WHERE {_int('t', 'BIGINT')} NOT BETWEEN 1 AND 14) AS invalid_stay,
+  count(*) FILTER (WHERE g IS NULL OR g IN ('Unknown/Invalid', 'Unknown', '')) AS invalid_gender,
+  count(*) FILTER (WHERE d IS NULL OR d = '') AS missing_primary_diagnosis,
+  count(*) FILTER (WHERE regexp_full_match(g, '[A-Za-z]+, [A-Za-z]+')) AS name_pattern_leaks,
+  count(*) FILTER (WHERE regexp_full_match(d, '[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}')) AS ssn_pattern_leaks,
+  count(*) FILTER (WHERE regexp_full_match(a, '[0-9]{{5}}')) AS zip_code_leaks
+  FROM e)
+SELECT name AS "check", CAST(v AS BIGINT) AS violations, v = 0 AS passed FROM (
+  UNPIVOT c ON duplicate_encounters, null_encounters, null_patients, rows_missing_any_key, invalid_stay,
+     invalid_gender, missing_primary_diagnosis, name_pattern_leaks, ssn_pattern_leaks, zip_code_leaks
+  INTO NAME name VALUE v)
+"""
+
+IDENTIFIER_LEAK_SCAN_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{name}' AS pattern, "
+    f"CAST(count(*) FILTER (WHERE regexp_full_match({c}, '{pat[1:-1]}')) AS BIGINT) AS matches FROM encounter_extract"
+    for c in presets.EXTRACT_TEXT_COLUMNS for name, pat in presets.IDENTIFIER_PATTERNS)
+
+_ALL_COLUMNS = ", ".join(presets.EXTRACT_COLUMNS)
+_PROFILE_TYPES = {**{c: "string" for c in presets.EXTRACT_TEXT_COLUMNS}, "load_batch": "int", "loaded_at": "timestamp"}
+_PROFILE_BASE = f"""
+WITH src AS (SELECT {", ".join(f"CAST({c} AS VARCHAR) AS {c}" if c != "loaded_at" else
+                           "strftime(loaded_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f') AS loaded_at"
+                           for c in presets.EXTRACT_COLUMNS)} FROM encounter_extract),
+cells AS (SELECT * FROM src UNPIVOT INCLUDE NULLS (v FOR column_name IN ({_ALL_COLUMNS}))),
+p AS (SELECT column_name,
+        CAST(count(*) FILTER (WHERE v IS NULL OR v IN ('?', 'None', '')) AS BIGINT) AS nulls,
+        CAST(count(DISTINCT CASE WHEN v IS NULL OR v IN ('?', 'None', '') THEN NULL ELSE v END) AS BIGINT) AS uniq_values,
+        CAST(count(*) AS BIGINT) AS total_data
+      FROM cells GROUP BY column_name),
+t AS (SELECT * FROM (VALUES {", ".join(f"('{c}', '{t}')" for c, t in _PROFILE_TYPES.items())}) v(column_name, data_type))
+SELECT p.column_name, t.data_type, nulls, uniq_values, total_data, {_rate('nulls', 'total_data')} AS null_percentage
+FROM p JOIN t USING (column_name)
+"""
+PROFILE_LANDING_TABLE_SQL = f"SELECT * FROM ({_PROFILE_BASE}) ORDER BY null_percentage DESC, column_name"
+
+MISSING_COLUMNS_RANKED_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY null_percentage DESC, column_name) AS INTEGER) AS rank, *
+FROM ({_PROFILE_BASE}) WHERE nulls > 0 ORDER BY rank
+"""
+
+LATE_ROW_REPORT_SQL = """
+WITH e AS (SELECT load_batch, loaded_at,
+                  date_diff('day', strptime(CAST(load_batch AS VARCHAR), '%Y%m%d')::DATE,
+                            CAST(timezone('UTC', loaded_at) AS DATE)) AS days
+           FROM encounter_extract)
+SELECT load_batch, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE days > 0) AS BIGINT) AS late_rows,
+       CAST(coalesce(max(days) FILTER (WHERE days > 0), 0) AS INTEGER) AS max_days_late,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM e GROUP BY load_batch
+"""
+
+_WIDE_KEEP = ("nullif(patient_nbr, '?') IS NOT NULL AND nullif(gender, '?') IS NOT NULL "
+              "AND gender NOT IN ('Unknown/Invalid', 'Unknown')")
+
+ROW_COUNT_RECONCILE_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS raw_count, CAST(count(*) FILTER (WHERE {_WIDE_KEEP}) AS BIGINT) AS clean_count,
+       CAST(count(*) - count(*) FILTER (WHERE {_WIDE_KEEP}) AS BIGINT) AS dropped_count
+FROM encounter_extract
+"""
+
+# Columns of the wide clean table that the rate statements use.
+CLEAN_WIDE_SUBSET_SQL = f"""
+SELECT CASE WHEN readmitted = '<30' THEN 1 ELSE 0 END AS readmitted_binary,
+       nullif(medical_specialty, '?') AS medical_specialty,
+       nullif(discharge_disposition_id, '?') AS discharge_disposition_id,
+       {_diag_group("nullif(diag_1, '?')")} AS g1, {_diag_group("nullif(diag_2, '?')")} AS g2,
+       {_diag_group("nullif(diag_3, '?')")} AS g3,
+       {", ".join(f"nullif({d}, '?') AS {d}" for d in presets.DRUG_COLUMNS)}
+FROM encounter_extract WHERE {_WIDE_KEEP}
+"""
+
+
+def _triple(t: str) -> str:
+    return (f"CAST(count(*) AS BIGINT) AS total_encounters, CAST(sum({t}) AS BIGINT) AS readmitted_count, "
+            f"{_rate(f'sum({t})', 'count(*)')} AS readmission_rate")
+
+
+DIAGNOSIS_GROUPS_ALL_POSITIONS_SQL = " UNION ALL ".join(
+    f"SELECT CAST({i} AS INTEGER) AS position, g{i} AS diagnosis_group, {_triple('readmitted_binary')} "
+    f"FROM ({CLEAN_WIDE_SUBSET_SQL}) w GROUP BY g{i}" for i in (1, 2, 3))
+
+DRUG_STATUS_RATES_SQL = " UNION ALL ".join(
+    f"SELECT '{d}' AS drug, {d} AS status, {_triple('readmitted_binary')} FROM ({CLEAN_WIDE_SUBSET_SQL}) w GROUP BY {d}"
+    for d in presets.DRUG_COLUMNS)
+
+RATE_BY_SPECIALTY_GROUP_SQL = f"""
+SELECT coalesce(g.specialty_group, 'Unknown/Other') AS specialty_group, {_triple('readmitted_binary')}
+FROM ({CLEAN_WIDE_SUBSET_SQL}) w LEFT JOIN specialty_groups g ON w.medical_specialty = g.medical_specialty
+GROUP BY 1 ORDER BY readmission_rate DESC, specialty_group
+"""
+
+COLLAPSE_SPECIALTIES_SQL = """
+SELECT e.encounter_id, e.loaded_at, e.medical_specialty, coalesce(g.specialty_group, 'Unknown/Other') AS specialty_group,
+       CASE WHEN e.payer_code IS NULL OR e.payer_code = '?' THEN 'Unknown' ELSE e.payer_code END AS payer_group
+FROM encounter_extract e LEFT JOIN specialty_groups g ON e.medical_specialty = g.medical_specialty
+"""
+
+_TIER = ("CASE WHEN number_emergency_visits = 0 THEN '0 Emergency Visits' "
+         "WHEN number_emergency_visits BETWEEN 1 AND 2 THEN '1-2 Emergency Visits' ELSE '3+ Emergency Visits' END")
+
+READMISSION_ANALYSIS_REPORT_SQL = f"""
+WITH c AS ({CLEAN_NARROW_SQL})
+SELECT 'overall' AS report, CAST(NULL AS VARCHAR) AS group_value,
+       CAST(count(*) AS BIGINT) AS total_encounters, CAST(coalesce(sum(readmitted_flag_binary), 0) AS BIGINT) AS readmitted_count,
+       {_rate('coalesce(sum(readmitted_flag_binary), 0)', 'count(*)')} AS readmission_rate FROM c
+UNION ALL SELECT 'age_group', age_group, {_triple('readmitted_flag_binary')} FROM c GROUP BY age_group
+UNION ALL SELECT 'primary_diagnosis_group', primary_diagnosis_group, {_triple('readmitted_flag_binary')} FROM c
+          GROUP BY primary_diagnosis_group
+UNION ALL SELECT 'emergency_visit_tier', {_TIER}, {_triple('readmitted_flag_binary')} FROM c GROUP BY 2
+"""
+
+READMISSION_RATE_CUBE_SQL = f"""
+SELECT age_group, gender_clean, admission_type_clean, {_triple('readmitted_flag_binary')}
+FROM ({CLEAN_NARROW_SQL}) c GROUP BY CUBE (age_group, gender_clean, admission_type_clean)
+"""
+
+MEANS_BY_OUTCOME_SQL = f"""
+SELECT CASE WHEN readmitted_flag_binary = 1 THEN 'Readmitted' ELSE 'Not Readmitted' END AS readmission_status,
+       CAST(count(*) AS BIGINT) AS encounters,
+       {_mean('sum(length_of_stay)', 'count(length_of_stay)')} AS avg_length_of_stay,
+       {_mean('sum(num_lab_procedures)', 'count(num_lab_procedures)')} AS avg_num_lab_procedures,
+       {_mean('sum(num_medications)', 'count(num_medications)')} AS avg_num_medications
+FROM ({CLEAN_NARROW_SQL}) c GROUP BY 1
+"""
+
+RATE_SERIES_SQL = f"""
+WITH c AS ({CLEAN_NARROW_SQL})
+SELECT 'age_group' AS dimension, age_group AS group_value, CAST(count(*) AS BIGINT) AS encounters,
+       avg(readmitted_flag_binary) AS readmission_fraction FROM c GROUP BY age_group
+UNION ALL
+SELECT 'primary_diagnosis_group', primary_diagnosis_group, CAST(count(*) AS BIGINT),
+       avg(readmitted_flag_binary) FROM c GROUP BY primary_diagnosis_group
+"""
+
+_AGE_RISK = " ".join(f"WHEN age_group IN ({', '.join(repr(v) for v in vals)}) THEN {pts}"
+                     for vals, pts in presets.RISK_AGE_TERMS)
+_GROUP_RISK = " ".join(f"WHEN primary_diagnosis_group = '{g}' THEN {pts}" for g, pts in presets.RISK_GROUP_TERMS)
+_MEASURE_RISK = " + ".join(f"least(greatest({c} * {u}, 0), {cap})" for c, u, cap in presets.RISK_MEASURE_TERMS)
+
+ADDITIVE_RISK_SCORE_SQL = f"""
+SELECT encounter_id, readmitted_flag_binary,
+       CAST(least(greatest({presets.RISK_BASE} + (CASE {_AGE_RISK} ELSE 0 END) + {_MEASURE_RISK}
+            + (CASE {_GROUP_RISK} ELSE 0 END), {presets.RISK_BOUNDS[0]}), {presets.RISK_BOUNDS[1]}) AS DOUBLE) / 1000
+         AS risk_score
+FROM ({CLEAN_NARROW_SQL}) c
+"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH s AS ({ADDITIVE_RISK_SCORE_SQL}),
+g AS (SELECT * FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) v(actual, predicted))
+SELECT g.actual, g.predicted, CAST(count(s.encounter_id) AS BIGINT) AS row_count
+FROM g LEFT JOIN s ON s.readmitted_flag_binary = g.actual AND (CASE WHEN s.risk_score > 0.5 THEN 1 ELSE 0 END) = g.predicted
+GROUP BY g.actual, g.predicted
+"""
+
+ROC_AUC_SQL = f"""
+WITH s AS ({ADDITIVE_RISK_SCORE_SQL}),
+pos AS (SELECT risk_score FROM s WHERE readmitted_flag_binary = 1),
+neg AS (SELECT risk_score FROM s WHERE readmitted_flag_binary <> 1),
+r AS (SELECT risk_score, count(*) FILTER (WHERE readmitted_flag_binary = 1) AS p,
+             count(*) FILTER (WHERE readmitted_flag_binary <> 1) AS n FROM s GROUP BY risk_score),
+pairs AS (SELECT sum(a.p * b.n * CASE WHEN a.risk_score > b.risk_score THEN 1.0
+                                      WHEN a.risk_score = b.risk_score THEN 0.5 ELSE 0 END) AS w FROM r a, r b)
+SELECT CASE WHEN (SELECT count(*) FROM pos) > 0 AND (SELECT count(*) FROM neg) > 0
+            THEN (SELECT w FROM pairs) / ((SELECT count(*) FROM pos) * (SELECT count(*) FROM neg)) END AS auc,
+       CAST((SELECT count(*) FROM pos) AS BIGINT) AS positives, CAST((SELECT count(*) FROM neg) AS BIGINT) AS negatives
+"""
+
+BOX_STATS_SQL = f"""
+WITH c AS ({CLEAN_NARROW_SQL}),
+q AS (SELECT readmitted_flag_binary, count(*) AS n,
+             quantile_cont(number_emergency_visits, 0.25) AS q1, quantile_cont(number_emergency_visits, 0.5) AS median,
+             quantile_cont(number_emergency_visits, 0.75) AS q3 FROM c GROUP BY 1)
+SELECT q.readmitted_flag_binary, CAST(q.n AS BIGINT) AS n, q1, median, q3,
+       CAST(min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS DOUBLE) AS lower_whisker,
+       CAST(max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS DOUBLE) AS upper_whisker,
+       CAST(count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS BIGINT) AS outliers
+FROM q JOIN (SELECT readmitted_flag_binary, number_emergency_visits AS v FROM c) d USING (readmitted_flag_binary)
+GROUP BY q.readmitted_flag_binary, q.n, q1, median, q3
+"""
