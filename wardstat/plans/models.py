@@ -43,6 +43,7 @@ def _prepared(spark, data_dir) -> Prepared:
 
 def stratified_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact seeded 80/20 split of the clean rows that keeps class shares."""
+    work_dir(spark)
     return stratified_split(common.narrow(spark, data_dir), LABEL, KEY, presets.TEST_FRACTION,
                             presets.SPLIT_SEED).select(KEY, LABEL, "split")
 

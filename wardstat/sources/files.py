@@ -52,6 +52,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     for k, v in _CSV_OPTIONS.items():
         if v is not None and k != "emptyValue":
             reader = reader.option(k, v)
+    # An unquoted empty field is null; a quoted "" is an empty string. The parser reports
+    # unquoted empty fields as ``nullValue``, so it gets a marker no text contains.
+    reader = reader.option("nullValue", "\u0000").option("emptyValue", "")
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "true")
     elif infer:
