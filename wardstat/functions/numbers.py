@@ -5,27 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optional surrounding blanks, an optional sign, then digits.
-INTEGER_TEXT = r"^[ \t\r\n]*[+-]?[0-9]+[ \t\r\n]*$"
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_integer_text(c: Column | str) -> Column:
-    """True when the text is an integer, possibly with surrounding white space."""
-    return _col(c).rlike(INTEGER_TEXT)
-
-
 def parse_integer(c: Column | str, kind: str = "int") -> Column:
-    """Trimmed integer text as ``int`` or ``long``; null for anything else (or overflow).
+    """Integer text as ``int`` or ``long``; null for anything else or on overflow.
 
-    Decimals such as '3.5' are not integers: the pattern check runs before the cast, so the
-    result does not depend on how a cast treats fractions.
+    Accepted: ASCII digits with an optional sign, surrounded by any white space or control
+    characters (code points up to U+0020). Decimals ('3.5'), exponents, other digit
+    scripts and empty text are not integers. This is Spark's own ``try_cast``, which
+    follows these rules whatever the session's ANSI setting, and runs in generated code.
     """
-    c = _col(c)
-    return F.when(is_integer_text(c), F.trim(c, F.lit(" \t\r\n")).try_cast(kind))
+    return _col(c).try_cast(kind)
 
 
 def int_div(a: Column, b: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType
 
 from wardstat.functions.nulls import is_missing
 from wardstat.functions.numbers import half_up_percent, parse_integer
+from wardstat.operators.partitioning import spread
 
 PROFILE_COLUMNS = ["column_name", "data_type", "nulls", "uniq_values", "total_data", "null_percentage"]
 
@@ -53,7 +54,7 @@ def profile(df: DataFrame, tokens: Sequence[str] = ("?", "None", ""), count_null
     standard deviation; its sketches merge map-side, so the shuffle is one sketch per
     column per task.
     """
-    long = cells(df, columns)
+    long = cells(spread(df), columns)
     value = F.col("col_value")
     missing = is_missing(value, tokens)
     if approx_rsd is not None:

@@ -26,8 +26,10 @@ def landing_profile(df: DataFrame, approx_rsd: float | None = None) -> DataFrame
 def profile_landing_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every extract column, sparsest first, and save it as one headed CSV report."""
     prof = landing_profile(common.extract(spark, data_dir))
-    write_csv(prof.coalesce(1), os.path.join(run_dir(spark, "profile"), "column_profile"))
-    return prof
+    # One row per column: the report is computed once, brought back, written and returned.
+    report = spark.createDataFrame(prof.collect(), prof.schema)
+    write_csv(report.coalesce(1), os.path.join(run_dir(spark, "profile"), "column_profile"))
+    return report
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from wardstat import presets
 
-_BLANKS = "' ' || chr(9) || chr(13) || chr(10)"
-_INT_RE = r"[ \t\r\n]*[+-]?[0-9]+[ \t\r\n]*"
+# Integer text: ASCII digits with an optional sign, surrounded by characters up to U+0020.
+_INT_RE = r"[\x00-\x20]*[+-]?[0-9]+[\x00-\x20]*"
 
 
 def _int(expr: str, typ: str) -> str:
     return (f"(CASE WHEN regexp_full_match({expr}, '{_INT_RE}') "
-            f"THEN TRY_CAST(trim({expr}, {_BLANKS}) AS {typ}) END)")
+            f"THEN TRY_CAST(regexp_extract({expr}, '[+-]?[0-9]+') AS {typ}) END)")
 
 
 def _diag_group(c: str) -> str:

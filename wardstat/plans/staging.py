@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstat import presets
 from wardstat.functions.numbers import half_up_mean
 from wardstat.operators import checks, profiling
 from wardstat.operators.staging import accepted_rows, assess, rejected_rows
@@ -22,9 +24,16 @@ def refresh_staging(spark: SparkSession, raw: DataFrame, root: str, schema: str
     Creates the schema when missing, replaces both tables in full and returns the row
     counts (read from the written files, so they are what readers will see).
     """
-    assessed = assess(raw)
-    staged = publish_table(spark, accepted_rows(assessed), root, schema, table)
-    rejected = publish_table(spark, rejected_rows(assessed), root, schema, quarantine)
+    # Both tables come from one assessment; keep it for the second write instead of
+    # scanning and checking the extract twice.
+    needed = [*dict.fromkeys(r for _, r, _, _ in presets.STAGED_LAYOUT), presets.BATCH_COLUMN,
+              presets.LOADED_AT_COLUMN]
+    assessed = assess(raw.select(*needed)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        staged = publish_table(spark, accepted_rows(assessed), root, schema, table)
+        rejected = publish_table(spark, rejected_rows(assessed), root, schema, quarantine)
+    finally:
+        assessed.unpersist()
     return {"staged": staged, "rejected": rejected,
             "staged_rows": staged.count(), "rejected_rows": rejected.count()}
 
