@@ -33,6 +33,11 @@ def sf(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def small(data_root):
+    return os.path.join(data_root, "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def odd(data_root):
     return os.path.join(data_root, "odd")

@@ -10,6 +10,8 @@ import pandas as pd
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and hasattr(v, "ndim") and v.ndim == 1):
+        return tuple(_norm(x) for x in list(v))
     if isinstance(v, float):
         if math.isnan(v):
             return None

@@ -4,7 +4,9 @@ statement on the same tables, on the regular fixture and on the odd-rows fixture
 import pytest
 from helpers import assert_same_rows
 
-from wardstat.plans import analysis, audit, codes, models, quality, reference_sql as R, staging
+from wardstat.plans import (
+    analysis, audit, cleaning, codes, incremental, io, models, quality, reference_sql as R, staging, streams,
+)
 
 CASES = {
     "readmission_rate_by_diagnosis": (analysis.readmission_rate_by_diagnosis, R.READMISSION_RATE_BY_DIAGNOSIS_SQL, True),
@@ -38,8 +40,33 @@ CASES = {
     "confusion_matrix": (models.confusion_matrix, R.CONFUSION_MATRIX_SQL, False),
     "roc_auc": (models.roc_auc, R.ROC_AUC_SQL, False),
     "box_stats": (analysis.box_stats, R.BOX_STATS_SQL, False),
+    "staging_rejections": (staging.staging_rejections, R.STAGING_REJECTIONS_SQL, False),
+    "column_profile_typed": (staging.column_profile_typed, R.COLUMN_PROFILE_TYPED_SQL, True),
+    "profile_drift": (quality.profile_drift, R.PROFILE_DRIFT_SQL, False),
+    "normalize_null_tokens": (quality.normalize_null_tokens, R.NORMALIZE_NULL_TOKENS_SQL, False),
+    "csv_landing_scan": (io.csv_landing_scan, R.CSV_LANDING_SCAN_SQL, False),
+    "build_clean_narrow": (cleaning.build_clean_narrow, R.BUILD_CLEAN_NARROW_SQL, False),
+    "build_clean_wide": (cleaning.build_clean_wide, R.BUILD_CLEAN_WIDE_SQL, False),
+    "load_code_lookups": (codes.load_code_lookups, R.LOAD_CODE_LOOKUPS_SQL, False),
+    "decode_encounter_codes": (codes.decode_encounter_codes, R.DECODE_ENCOUNTER_CODES_SQL, False),
+    "unmapped_codes": (codes.unmapped_codes, R.UNMAPPED_CODES_SQL, False),
+    "rate_by_discharge_disposition": (analysis.rate_by_discharge_disposition, R.RATE_BY_DISCHARGE_DISPOSITION_SQL, False),
+    "upsert_staged_encounters": (incremental.upsert_staged_encounters, R.UPSERT_STAGED_ENCOUNTERS_SQL, False),
+    "stream_stage_encounters": (streams.stream_stage_encounters, R.STREAM_STAGE_ENCOUNTERS_SQL, False),
+    "stream_rate_by_diagnosis": (streams.stream_rate_by_diagnosis, R.STREAM_RATE_BY_DIAGNOSIS_SQL, False),
+    "stream_batch_quality": (streams.stream_batch_quality, R.STREAM_BATCH_QUALITY_SQL, False),
+    "resent_encounter_changes": (audit.resent_encounter_changes, R.RESENT_ENCOUNTER_CHANGES_SQL, False),
+    "roc_curve": (models.roc_curve, R.ROC_CURVE_SQL, False),
+    "pr_curve": (models.pr_curve, R.PR_CURVE_SQL, False),
+    "classification_report": (models.classification_report, R.CLASSIFICATION_REPORT_SQL, False),
+    "outcome_correlation": (analysis.outcome_correlation, R.OUTCOME_CORRELATION_SQL, False),
+    "jdbc_table_export": (io.jdbc_table_export, R.JDBC_TABLE_EXPORT_SQL, False),
+    "jdbc_query_scan": (io.jdbc_query_scan, R.JDBC_QUERY_SCAN_SQL, False),
 }
 
+# Jobs whose output is many times the extract are compared on the smallest fixture.
+LARGE = {"unpivot_cells": (quality.unpivot_cells, R.UNPIVOT_CELLS_SQL, False)}
+
 
 @pytest.mark.parametrize("fixture_name", ["sf", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
@@ -48,3 +75,10 @@ def test_job_matches_reference_sql(name, fixture_name, request, spark, duck_fact
     job, sql, ordered = CASES[name]
     expected = duck_factory(data_dir).execute(sql).df()
     assert_same_rows(job(spark, data_dir), expected, ordered=ordered)
+
+
+@pytest.mark.parametrize("name", sorted(LARGE))
+def test_large_job_matches_reference_sql(name, spark, small, duck_factory):
+    job, sql, ordered = LARGE[name]
+    expected = duck_factory(small).execute(sql).df()
+    assert_same_rows(job(spark, small), expected, ordered=ordered)

@@ -373,3 +373,227 @@ SELECT q.readmitted_flag_binary, CAST(q.n AS BIGINT) AS n, q1, median, q3,
 FROM q JOIN (SELECT readmitted_flag_binary, number_emergency_visits AS v FROM c) d USING (readmitted_flag_binary)
 GROUP BY q.readmitted_flag_binary, q.n, q1, median, q3
 """
+
+_MEASURE_REASONS = ", ".join(
+    f"CASE WHEN {raw} IS NOT NULL AND {raw} <> '?' AND {_int(raw, 'INTEGER')} IS NULL "
+    f"THEN 'bad_integer:{name}' END"
+    for name, raw, kind, _ in presets.STAGED_LAYOUT if kind == "int" and name not in ("encounter_id", "patient_id"))
+_LENGTH_REASONS = ", ".join(
+    f"CASE WHEN length({raw}) > {n} THEN 'too_long:{name}' END" for name, raw, kind, n in presets.STAGED_LAYOUT if n)
+
+STAGING_REJECTIONS_SQL = f"""
+WITH e AS (SELECT *, {_int('encounter_id', 'BIGINT')} AS k FROM encounter_extract),
+d AS (SELECT coalesce(CAST(k AS VARCHAR), chr(0) || encounter_id) AS dk FROM e WHERE encounter_id IS NOT NULL
+      GROUP BY 1 HAVING count(*) > 1),
+r AS (SELECT e.encounter_id, e.patient_nbr, e.load_batch, e.loaded_at,
+        list_sort(list_distinct(list_filter([
+          CASE WHEN e.encounter_id IS NULL THEN 'null_key' END,
+          CASE WHEN e.encounter_id IS NOT NULL AND e.k IS NULL THEN 'bad_key' END,
+          CASE WHEN d.dk IS NOT NULL THEN 'duplicate_key' END,
+          CASE WHEN e.patient_nbr IS NULL THEN 'null_patient' END,
+          CASE WHEN e.patient_nbr IS NOT NULL AND {_int('e.patient_nbr', 'BIGINT')} IS NULL THEN 'bad_patient' END,
+          {_MEASURE_REASONS}, {_LENGTH_REASONS}], lambda x: x IS NOT NULL))) AS reasons
+      FROM e LEFT JOIN d ON coalesce(CAST(e.k AS VARCHAR), chr(0) || e.encounter_id) = d.dk)
+SELECT * FROM r WHERE len(reasons) > 0
+"""
+
+_STAGED_TYPES = {name: ("long" if kind == "long" else kind) for name, _, kind, _ in presets.STAGED_LAYOUT}
+COLUMN_PROFILE_TYPED_SQL = f"""
+WITH src AS (SELECT {", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in presets.STAGED_COLUMNS)}
+             FROM ({STAGED_ENCOUNTERS_SQL}) s),
+cells AS (SELECT * FROM src UNPIVOT INCLUDE NULLS (v FOR column_name IN ({", ".join(presets.STAGED_COLUMNS)}))),
+p AS (SELECT column_name, count(*) FILTER (WHERE v IS NULL) AS nulls, count(DISTINCT v) AS d, count(*) AS total
+      FROM cells GROUP BY column_name),
+t AS (SELECT * FROM (VALUES {", ".join(f"({i + 1}, '{c}', '{_STAGED_TYPES[c]}')" for i, c in enumerate(presets.STAGED_COLUMNS))})
+      v(position, column_name, data_type))
+SELECT CAST(t.position AS INTEGER) AS position, t.column_name, t.data_type, CAST(nulls AS BIGINT) AS nulls,
+       CAST(d + CASE WHEN nulls > 0 THEN 1 ELSE 0 END AS BIGINT) AS uniq_values, CAST(total AS BIGINT) AS total_data,
+       {_rate('nulls', 'total')} AS null_percentage
+FROM t JOIN p USING (column_name) ORDER BY position
+"""
+
+PROFILE_DRIFT_SQL = f"""
+WITH cur AS ({_PROFILE_BASE})
+SELECT coalesce(cur.column_name, b.column_name) AS column_name,
+       b.null_percentage AS baseline_null_percentage, cur.null_percentage AS current_null_percentage,
+       CAST(CAST(cur.null_percentage AS DECIMAL(12, 2)) - CAST(b.null_percentage AS DECIMAL(12, 2)) AS DOUBLE)
+         AS null_pct_change,
+       CAST(b.uniq_values AS BIGINT) AS baseline_uniq_values, cur.uniq_values AS current_uniq_values,
+       CASE WHEN b.column_name IS NULL THEN 'added' WHEN cur.column_name IS NULL THEN 'removed'
+            WHEN abs(CAST(cur.null_percentage AS DECIMAL(12, 2)) - CAST(b.null_percentage AS DECIMAL(12, 2))) >= 5
+              THEN 'drifted' ELSE 'stable' END AS status
+FROM cur FULL OUTER JOIN profile_baseline b ON cur.column_name = b.column_name
+"""
+
+NORMALIZE_NULL_TOKENS_SQL = "SELECT " + ", ".join(
+    f"CASE WHEN {c} IN ('?', 'None', '') THEN NULL ELSE {c} END AS {c}" for c in presets.EXTRACT_TEXT_COLUMNS
+) + ", load_batch, loaded_at FROM encounter_extract"
+
+CSV_LANDING_SCAN_SQL = "SELECT " + ", ".join(
+    f"nullif({c}, '?') AS {c}" for c in presets.EXTRACT_TEXT_COLUMNS) + ", load_batch, loaded_at FROM encounter_extract"
+
+
+def _initcap(c: str) -> str:
+    return f"array_to_string(list_transform(string_split({c}, ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ')"
+
+
+BUILD_CLEAN_WIDE_SQL = "SELECT " + ", ".join(
+    (f"coalesce({_int(f'nullif({c}, {chr(39)}?{chr(39)})', 'INTEGER')}, 0) AS {c}" if c in presets.WIDE_MEASURES
+     else f"nullif({c}, '?') AS {c}") for c in presets.EXTRACT_TEXT_COLUMNS
+) + f""", load_batch, loaded_at,
+  {_initcap("nullif(gender, '?')")} AS gender_clean,
+  CASE WHEN readmitted = '<30' THEN 1 ELSE 0 END AS readmitted_binary,
+  {_diag_group("nullif(diag_1, '?')")} AS primary_diagnosis_group
+FROM encounter_extract WHERE {_WIDE_KEEP}"""
+
+# The stacked lookup file parsed into (domain, code, description).
+CODE_LOOKUPS_SQL = r"""
+WITH l AS (SELECT line_no, regexp_replace(line, '\r$', '') AS t FROM id_mapping_lines),
+h AS (SELECT line_no, t,
+        CASE WHEN ends_with(t, ',description') AND NOT starts_with(t, ',')
+             THEN substr(t, 1, length(t) - 12) END AS header FROM l),
+o AS (SELECT *, (SELECT h2.header FROM h h2 WHERE h2.header IS NOT NULL AND h2.line_no < h.line_no
+                 ORDER BY h2.line_no DESC LIMIT 1) AS domain FROM h),
+r AS (SELECT domain, trim(split_part(t, ',', 1)) AS code_text,
+             trim(substr(t, length(split_part(t, ',', 1)) + 2)) AS rest
+      FROM o WHERE header IS NULL AND trim(t) NOT IN (',', '') AND domain IS NOT NULL)
+SELECT domain, TRY_CAST(code_text AS INTEGER) AS code,
+       trim(CASE WHEN regexp_full_match(rest, '".*"') THEN replace(substr(rest, 2, length(rest) - 2), '""', '"')
+                 ELSE rest END) AS description
+FROM r
+"""
+LOAD_CODE_LOOKUPS_SQL = CODE_LOOKUPS_SQL
+
+DECODE_ENCOUNTER_CODES_SQL = f"""
+WITH lk AS ({CODE_LOOKUPS_SQL})
+SELECT e.encounter_id, e.loaded_at,
+  e.admission_type_id, a.description AS admission_type_desc,
+  e.discharge_disposition_id, d.description AS discharge_disposition_desc,
+  e.admission_source_id, s.description AS admission_source_desc
+FROM encounter_extract e
+LEFT JOIN lk a ON a.domain = 'admission_type_id' AND a.code = {_int('e.admission_type_id', 'BIGINT')}
+LEFT JOIN lk d ON d.domain = 'discharge_disposition_id' AND d.code = {_int('e.discharge_disposition_id', 'BIGINT')}
+LEFT JOIN lk s ON s.domain = 'admission_source_id' AND s.code = {_int('e.admission_source_id', 'BIGINT')}
+"""
+
+UNMAPPED_CODES_SQL = f"""
+WITH lk AS ({CODE_LOOKUPS_SQL}),
+c AS ({" UNION ALL ".join(f"SELECT '{d}' AS domain, {d} AS code_text FROM encounter_extract" for d in presets.CODE_DOMAINS)})
+SELECT c.domain, c.code_text, CAST(count(*) AS BIGINT) AS rows FROM c
+WHERE NOT EXISTS (SELECT 1 FROM lk WHERE lk.domain = c.domain AND lk.code = {_int('c.code_text', 'BIGINT')})
+GROUP BY c.domain, c.code_text
+"""
+
+RATE_BY_DISCHARGE_DISPOSITION_SQL = f"""
+WITH lk AS ({CODE_LOOKUPS_SQL}),
+g AS (SELECT discharge_disposition_id, {_triple('readmitted_binary')} FROM ({CLEAN_WIDE_SUBSET_SQL}) w GROUP BY 1)
+SELECT g.discharge_disposition_id, lk.description, total_encounters, readmitted_count, readmission_rate
+FROM g LEFT JOIN lk ON lk.domain = 'discharge_disposition_id' AND lk.code = {_int('g.discharge_disposition_id', 'BIGINT')}
+"""
+
+_STATE_COLUMNS = list(dict.fromkeys(raw for _, raw, _, _ in presets.STAGED_LAYOUT))
+
+# The current version of every keyed encounter, typed and checked without the uniqueness rule.
+CURRENT_STAGED_SQL = f"""
+WITH v AS (SELECT {_int('encounter_id', 'BIGINT')} AS k, * FROM encounter_extract
+           WHERE {_int('encounter_id', 'BIGINT')} IS NOT NULL),
+cur AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY k ORDER BY loaded_at DESC) = 1)
+SELECT
+  k AS encounter_id,
+  {_int('patient_nbr', 'BIGINT')} AS patient_id,
+  age, gender, admission_type_id AS admission_type,
+  {_int("nullif(time_in_hospital, '?')", 'INTEGER')} AS length_of_stay,
+  diag_1 AS primary_diagnosis_code,
+  {_int("nullif(num_lab_procedures, '?')", 'INTEGER')} AS num_lab_procedures,
+  {_int("nullif(num_medications, '?')", 'INTEGER')} AS num_medications,
+  {_int("nullif(number_emergency, '?')", 'INTEGER')} AS number_emergency_visits,
+  {_int("nullif(number_inpatient, '?')", 'INTEGER')} AS number_inpatient_visits,
+  discharge_disposition_id AS discharge_disposition,
+  readmitted AS readmitted_flag, load_batch, loaded_at
+FROM cur
+WHERE patient_nbr IS NOT NULL AND {_int('patient_nbr', 'BIGINT')} IS NOT NULL
+  AND {_MEASURE_CHECKS}
+  AND {_LENGTH_CHECKS}
+"""
+UPSERT_STAGED_ENCOUNTERS_SQL = CURRENT_STAGED_SQL
+STREAM_STAGE_ENCOUNTERS_SQL = CURRENT_STAGED_SQL
+
+STREAM_RATE_BY_DIAGNOSIS_SQL = READMISSION_RATE_BY_DIAGNOSIS_SQL.replace(
+    CLEAN_NARROW_SQL, CLEAN_NARROW_SQL.replace(STAGED_ENCOUNTERS_SQL, CURRENT_STAGED_SQL))
+
+STREAM_BATCH_QUALITY_SQL = f"""
+SELECT load_batch, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE encounter_id IS NULL OR encounter_id = '?') AS BIGINT) AS null_encounters,
+  CAST(count(*) FILTER (WHERE patient_nbr IS NULL OR patient_nbr = '?') AS BIGINT) AS missing_patients,
+  CAST(count(*) FILTER (WHERE {_int('time_in_hospital', 'BIGINT')} NOT BETWEEN 1 AND 14) AS BIGINT) AS invalid_stays,
+  CAST(count(*) FILTER (WHERE diag_1 IS NULL OR diag_1 IN ('', '?')) AS BIGINT) AS missing_primary_diagnoses,
+  CAST(count(*) FILTER (WHERE CAST(timezone('UTC', loaded_at) AS DATE)
+                              > strptime(CAST(load_batch AS VARCHAR), '%Y%m%d')::DATE) AS BIGINT) AS late_rows
+FROM encounter_extract GROUP BY load_batch
+"""
+
+_OTHER_TEXT = [c for c in presets.EXTRACT_TEXT_COLUMNS if c != "encounter_id"]
+RESENT_ENCOUNTER_CHANGES_SQL = f"""
+WITH v AS (SELECT DISTINCT ON (encounter_id, loaded_at) * FROM encounter_extract WHERE encounter_id IS NOT NULL),
+c AS (SELECT encounter_id, loaded_at, column_name, val FROM v
+      UNPIVOT INCLUDE NULLS (val FOR column_name IN ({", ".join(_OTHER_TEXT)}))),
+w AS (SELECT *, lag(val) OVER (PARTITION BY encounter_id, column_name ORDER BY loaded_at) AS old_value,
+             lag(loaded_at) OVER (PARTITION BY encounter_id, column_name ORDER BY loaded_at) AS old_loaded_at FROM c)
+SELECT encounter_id, column_name, old_value, val AS new_value, old_loaded_at, loaded_at AS new_loaded_at
+FROM w WHERE old_loaded_at IS NOT NULL AND old_value IS DISTINCT FROM val
+"""
+
+_RISK_HIST = f"""
+r AS ({ADDITIVE_RISK_SCORE_SQL}),
+h AS (SELECT risk_score AS t, count(*) FILTER (WHERE readmitted_flag_binary = 1) AS p,
+             count(*) FILTER (WHERE readmitted_flag_binary <> 1) AS n FROM r GROUP BY risk_score),
+c AS (SELECT t, sum(p) OVER (ORDER BY t DESC) AS pge, sum(n) OVER (ORDER BY t DESC) AS nge,
+             sum(p) OVER () AS pt, sum(n) OVER () AS nt FROM h)
+"""
+
+ROC_CURVE_SQL = f"""
+WITH {_RISK_HIST}
+SELECT CAST('Infinity' AS DOUBLE) AS threshold, 0.0 AS fpr, 0.0 AS tpr
+UNION ALL
+SELECT t, CASE WHEN nt > 0 THEN nge / nt END, CASE WHEN pt > 0 THEN pge / pt END FROM c
+"""
+
+PR_CURVE_SQL = f"""
+WITH {_RISK_HIST}
+SELECT t AS threshold, pge / (pge + nge) AS precision, CASE WHEN pt > 0 THEN pge / pt END AS recall FROM c
+"""
+
+CLASSIFICATION_REPORT_SQL = f"""
+WITH s AS ({ADDITIVE_RISK_SCORE_SQL}),
+k AS (SELECT CAST(count(*) FILTER (WHERE readmitted_flag_binary = 1 AND risk_score > 0.5) AS DOUBLE) AS tp,
+             CAST(count(*) FILTER (WHERE readmitted_flag_binary = 0 AND risk_score > 0.5) AS DOUBLE) AS fp,
+             CAST(count(*) FILTER (WHERE readmitted_flag_binary = 1 AND risk_score <= 0.5) AS DOUBLE) AS fn,
+             CAST(count(*) FILTER (WHERE readmitted_flag_binary = 0 AND risk_score <= 0.5) AS DOUBLE) AS tn FROM s),
+m AS (SELECT *,
+        CASE WHEN tn + fn > 0 THEN tn / (tn + fn) ELSE 0 END AS p0, CASE WHEN tn + fp > 0 THEN tn / (tn + fp) ELSE 0 END AS r0,
+        CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS p1, CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS r1,
+        tn + fp AS s0, tp + fn AS s1, tp + fp + fn + tn AS n FROM k),
+f AS (SELECT *, CASE WHEN p0 + r0 > 0 THEN 2 * p0 * r0 / (p0 + r0) ELSE 0 END AS f0,
+               CASE WHEN p1 + r1 > 0 THEN 2 * p1 * r1 / (p1 + r1) ELSE 0 END AS f1 FROM m)
+SELECT '0' AS label, p0 AS precision, r0 AS recall, f0 AS f1, CAST(s0 AS BIGINT) AS support FROM f
+UNION ALL SELECT '1', p1, r1, f1, CAST(s1 AS BIGINT) FROM f
+UNION ALL SELECT 'accuracy', NULL, NULL, CASE WHEN n > 0 THEN (tp + tn) / n ELSE 0 END, CAST(n AS BIGINT) FROM f
+UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, CAST(n AS BIGINT) FROM f
+UNION ALL SELECT 'weighted avg', CASE WHEN n > 0 THEN (p0 * s0 + p1 * s1) / n ELSE 0 END,
+                 CASE WHEN n > 0 THEN (r0 * s0 + r1 * s1) / n ELSE 0 END,
+                 CASE WHEN n > 0 THEN (f0 * s0 + f1 * s1) / n ELSE 0 END, CAST(n AS BIGINT) FROM f
+"""
+
+OUTCOME_CORRELATION_SQL = " UNION ALL ".join(
+    f"SELECT '{m}' AS feature, CASE WHEN var_pop({m}) > 0 AND var_pop(readmitted_flag_binary) > 0 "
+    f"THEN corr({m}, readmitted_flag_binary) END AS correlation, CAST(count(*) AS BIGINT) AS n "
+    f"FROM ({CLEAN_NARROW_SQL}) c" for m in presets.NUMERIC_FEATURES)
+
+UNPIVOT_CELLS_SQL = f"""
+SELECT __id AS encounter_id, loaded_at, column_name, col_value FROM
+  (SELECT encounter_id AS __id, * FROM encounter_extract)
+  UNPIVOT INCLUDE NULLS (col_value FOR column_name IN ({", ".join(presets.EXTRACT_TEXT_COLUMNS)}))
+"""
+
+JDBC_TABLE_EXPORT_SQL = CLEAN_NARROW_SQL
+JDBC_QUERY_SCAN_SQL = STAGED_ENCOUNTERS_SQL
