@@ -62,6 +62,7 @@ CASES = {
     "outcome_correlation": (analysis.outcome_correlation, R.OUTCOME_CORRELATION_SQL, False),
     "jdbc_table_export": (io.jdbc_table_export, R.JDBC_TABLE_EXPORT_SQL, False),
     "jdbc_query_scan": (io.jdbc_query_scan, R.JDBC_QUERY_SCAN_SQL, False),
+    "validate_clean_table": (quality.validate_clean_table, R.VALIDATE_CLEAN_TABLE_SQL, False),
 }
 
 # Jobs whose output is many times the extract are compared on the smallest fixture.

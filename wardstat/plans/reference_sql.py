@@ -597,3 +597,20 @@ SELECT __id AS encounter_id, loaded_at, column_name, col_value FROM
 
 JDBC_TABLE_EXPORT_SQL = CLEAN_NARROW_SQL
 JDBC_QUERY_SCAN_SQL = STAGED_ENCOUNTERS_SQL
+
+VALIDATE_CLEAN_TABLE_SQL = f"""
+WITH c AS ({CLEAN_NARROW_SQL}),
+k AS (SELECT
+  count(*) FILTER (WHERE gender_clean = 'Unknown/Invalid') AS invalid_gender,
+  count(*) FILTER (WHERE readmitted_flag_binary IS NULL OR readmitted_flag_binary NOT IN (0, 1)) AS non_binary_target,
+  count(*) FILTER (WHERE gender_clean IS NULL) AS null_gender,
+  count(*) FILTER (WHERE primary_diagnosis_group IS NULL) AS null_diagnosis_group,
+  count(*) FILTER (WHERE age_group IS NULL) AS null_age_group,
+  count(*) FILTER (WHERE length_of_stay < 0 OR num_lab_procedures < 0 OR num_medications < 0) AS negative_measures,
+  (SELECT count(*) FROM encounter_extract) - count(*) AS dropped_rows
+  FROM c)
+SELECT name AS "check", CAST(v AS BIGINT) AS violations, v = 0 AS passed,
+       name IN ('invalid_gender', 'non_binary_target', 'null_gender', 'null_diagnosis_group') AS gate
+FROM (UNPIVOT k ON invalid_gender, non_binary_target, null_gender, null_diagnosis_group, null_age_group,
+      negative_measures, dropped_rows INTO NAME name VALUE v)
+"""
