@@ -33,20 +33,47 @@ def late_rows(df: DataFrame, batch: str = "load_batch", loaded_at: str = "loaded
     )
 
 
+def with_previous(df: DataFrame, key: str, order: str, payload: Sequence[str], prev: str = "__prev",
+                  num_partitions: int | None = None) -> DataFrame:
+    """Attach to every row the previous row of the same ``key`` in ``order`` (as a struct
+    of ``order`` and ``payload``, null for a key's first row). (key, order) must be unique.
+
+    A window partitioned by key would put every row of one key in one task. Instead the rows
+    are range-partitioned on (key, order), which splits even a key holding a large share of
+    rows over many tasks; a window over each range partition finds the previous row inside
+    it, and the first row of a partition takes the last row of the preceding non-empty
+    partition when the key continues across the boundary. That boundary table has one row
+    per partition.
+    """
+    n = num_partitions or max(df.sparkSession.sparkContext.defaultParallelism,
+                              int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    row = F.struct(F.col(order).alias("__o"), *[F.col(f"`{c}`") for c in payload])
+    ranged = df.repartitionByRange(n, key, order).withColumn("__pid", F.spark_partition_id())
+    inside = Window.partitionBy("__pid").orderBy(key, order)
+    before = F.lag(F.struct(F.col(key).alias("__k"), row.alias("__r"))).over(inside)
+    within = ranged.withColumn(prev, before).withColumn(
+        prev, F.when(F.col(f"{prev}.__k") == F.col(key), F.col(f"{prev}.__r")))
+    lasts = ranged.groupBy("__pid").agg(
+        F.max_by(F.struct(F.col(key).alias("__k"), row.alias("__r")), F.struct(F.col(key), F.col(order))).alias("__last"))
+    carry = lasts.select("__pid", F.lag("__last").over(Window.orderBy("__pid")).alias("__carry"))
+    joined = within.join(F.broadcast(carry), "__pid", "left")
+    from_boundary = F.when(F.col("__carry.__k") == F.col(key), F.col("__carry.__r"))
+    return joined.withColumn(prev, F.coalesce(F.col(prev), from_boundary)).drop("__pid", "__carry")
+
+
 def version_changes(df: DataFrame, key: str, version: str, columns: Sequence[str]) -> DataFrame:
     """For consecutive versions of each key (distinct ``version`` values in order), one row
     per column whose value differs: key, column_name, old_value, new_value and both
     version stamps. Identical repeats and unchanged columns produce nothing.
 
     Copies of one version are removed first with a partial aggregate, so repeats never
-    reach the ordering window; the window then sees one row per version of a key.
+    reach the ordering step; pairing consecutive versions is range-partitioned, so no key
+    is confined to one task however many versions it has.
     """
     versions = (df.where(F.col(key).isNotNull())
                 .groupBy(key, version)
                 .agg(*[F.first(F.col(f"`{c}`"), ignorenulls=False).alias(c) for c in columns]))
-    w = Window.partitionBy(key).orderBy(version)
-    prev = F.lag(F.struct(F.col(version).alias("__v"), *[F.col(f"`{c}`") for c in columns])).over(w)
-    paired = versions.withColumn("__prev", prev).where(F.col("__prev").isNotNull())
+    paired = with_previous(versions, key, version, columns).where(F.col("__prev").isNotNull())
     diffs = F.array_compact(F.array(*[
         F.when(~F.col(f"`{c}`").eqNullSafe(F.col("__prev")[c]),
                F.struct(F.lit(c).alias("column_name"),
@@ -54,6 +81,6 @@ def version_changes(df: DataFrame, key: str, version: str, columns: Sequence[str
                         F.col(f"`{c}`").cast("string").alias("new_value")))
         for c in columns]))
     return paired.select(
-        key, F.col("__prev.__v").alias("old_loaded_at"), F.col(version).alias("new_loaded_at"),
+        key, F.col("__prev.__o").alias("old_loaded_at"), F.col(version).alias("new_loaded_at"),
         F.inline(diffs),
     ).select(key, "column_name", "old_value", "new_value", "old_loaded_at", "new_loaded_at")

@@ -13,6 +13,7 @@ from wardstat.modeling.features import FeatureLayout, fit_layout, with_features
 from wardstat.modeling.models import boosted_trees, fit, logistic_regression, random_forest
 from wardstat.modeling.risk import score_encounters
 from wardstat.modeling.split import stratified_split
+from wardstat.operators.partitioning import spread
 from wardstat.plans import common
 from wardstat.session import run_dir, work_dir
 
@@ -34,7 +35,9 @@ class Prepared:
         self.n_train, self.n_test = counts.get("train", 0), counts.get("test", 0)
 
     def train_features(self) -> DataFrame:
-        return with_features(self.train, self.layout).select(KEY, LABEL, "features").persist()
+        """Training rows with their feature vector, spread over all cores and kept for
+        the optimiser's many passes."""
+        return spread(with_features(self.train, self.layout).select(KEY, LABEL, "features")).persist()
 
 
 def _prepared(spark, data_dir) -> Prepared:
