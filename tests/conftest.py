@@ -17,12 +17,11 @@ def spark():
     from wardstat.session import build_session
 
     checkpoint = tempfile.mkdtemp(prefix="wardstat-test-")
-    session = build_session(
-        "local[4]", app_name="wardstat-tests",
-        spark__sql__shuffle__partitions="4",
-        spark__checkpoint__dir=checkpoint,
-        spark__sql__warehouse__dir=os.path.join(checkpoint, "warehouse"),
-    )
+    session = build_session("local[4]", app_name="wardstat-tests", conf={
+        "spark.sql.shuffle.partitions": "4",
+        "spark.checkpoint.dir": checkpoint,
+        "spark.sql.warehouse.dir": os.path.join(checkpoint, "warehouse"),
+    })
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

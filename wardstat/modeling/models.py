@@ -4,14 +4,10 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardstat.modeling.features import FEATURES, FeatureLayout
 
-PROBABILITY = "probability"
-
 
 def logistic_regression(n_train: int, label: str, max_iter: int = 500, tol: float = 1e-12) -> LogisticRegression:
     """L2 logistic regression minimising 0.5·|w|² + Σ log-loss (C = 1, intercept free).
@@ -44,6 +40,3 @@ def fit(estimator, layout: FeatureLayout, train_features: DataFrame) -> Pipeline
     model = estimator.fit(train_features)
     return PipelineModel(stages=[*layout.stages(), model])
 
-
-def positive_probability(scored: DataFrame) -> DataFrame:
-    return scored.withColumn("__p1", vector_to_array(F.col(PROBABILITY))[1])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,10 +41,6 @@ class Prepared:
         return spread(with_features(self.train, self.layout).select(KEY, LABEL, "features")).persist()
 
 
-def _prepared(spark, data_dir) -> Prepared:
-    return Prepared(spark, data_dir)
-
-
 def stratified_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact seeded 80/20 split of the clean rows that keeps class shares."""
     work_dir(spark)
@@ -53,19 +50,19 @@ def stratified_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered feature names, blocks and source columns shared by all models."""
-    p = _prepared(spark, data_dir)
+    p = Prepared(spark, data_dir)
     return spark.createDataFrame(p.layout.rows(), "position int, feature string, block string, source_column string")
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric features standardised with training-row statistics, for every row."""
-    p = _prepared(spark, data_dir)
+    p = Prepared(spark, data_dir)
     return p.split.select(KEY, "split", *p.layout.numeric_columns())
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One indicator row per row and training category of each categorical feature."""
-    p = _prepared(spark, data_dir)
+    p = Prepared(spark, data_dir)
     items = F.array(*[F.struct(F.lit(name).alias("feature"), expr.cast("int").alias("indicator"))
                       for _, name, expr in p.layout.indicator_columns()])
     return p.split.select(KEY, "split", F.inline(items))
@@ -80,7 +77,7 @@ def _fit_logistic(p: Prepared):
 
 def logistic_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the L2 logistic regression, one row per feature plus the intercept."""
-    p = _prepared(spark, data_dir)
+    p = Prepared(spark, data_dir)
     lr = _fit_logistic(p).stages[-1]
     rows = list(zip(p.layout.names(), [float(x) for x in lr.coefficients.toArray()]))
     rows.append(("intercept", float(lr.intercept)))
@@ -95,16 +92,11 @@ def _fit_forest(p: Prepared):
 
 
 def _scored(model, rows: DataFrame, name: str) -> DataFrame:
-    scored = model.transform(rows)
-    prob = F.least(F.greatest(metrics_prob(scored), F.lit(0.0)), F.lit(1.0))
-    return scored.select(KEY, F.lit(name).alias("model"), F.col(LABEL), prob.alias("probability")).withColumn(
-        "predicted", F.when(F.col("probability") > 0.5, 1).otherwise(0))
-
-
-def metrics_prob(scored: DataFrame):
-    from pyspark.ml.functions import vector_to_array
-
-    return vector_to_array(F.col("probability"))[1]
+    """Test rows scored by ``model``: probability of class 1 and the class it implies."""
+    prob = F.least(F.greatest(vector_to_array(F.col("probability"))[1], F.lit(0.0)), F.lit(1.0))
+    return (model.transform(rows)
+            .select(KEY, F.lit(name).alias("model"), F.col(LABEL), prob.alias("probability"))
+            .withColumn("predicted", F.when(F.col("probability") > 0.5, 1).otherwise(0)))
 
 
 def _auc_value(scored: DataFrame) -> float | None:
@@ -113,7 +105,7 @@ def _auc_value(scored: DataFrame) -> float | None:
 
 def random_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100-tree forest's test AUC with the split sizes."""
-    p = _prepared(spark, data_dir)
+    p = Prepared(spark, data_dir)
     auc = _auc_value(_scored(_fit_forest(p), p.test, "random_forest"))
     return spark.createDataFrame([(100, p.n_train, p.n_test, auc)],
                                  "num_trees int, train_rows long, test_rows long, test_auc double")
@@ -121,7 +113,7 @@ def random_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_trees_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gradient-boosted tree classifier's test AUC with the split sizes."""
-    p = _prepared(spark, data_dir)
+    p = Prepared(spark, data_dir)
     train = p.train_features()
     model = fit(boosted_trees(LABEL), p.layout, train)
     auc = _auc_value(_scored(model, p.test, "boosted_trees"))
@@ -130,7 +122,7 @@ def boosted_trees_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _both_scored(spark, data_dir, save_to: str | None = None):
-    p = _prepared(spark, data_dir)
+    p = Prepared(spark, data_dir)
     models = {"logistic_regression": _fit_logistic(p), "random_forest": _fit_forest(p)}
     if save_to:
         for name, m in models.items():
@@ -149,7 +141,7 @@ def score_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's normalised impurity importances, ranked, per layout feature."""
-    p = _prepared(spark, data_dir)
+    p = Prepared(spark, data_dir)
     forest = _fit_forest(p).stages[-1]
     imp = [float(x) for x in forest.featureImportances.toArray()]
     pairs = sorted(zip(p.layout.names(), imp), key=lambda t: (-t[1], t[0]))

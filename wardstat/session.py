@@ -20,12 +20,13 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "wardstat", **conf: str) -> SparkSession:
-    """Create or get a session with the package defaults; ``conf`` overrides them."""
+def build_session(master: str | None = None, app_name: str = "wardstat",
+                  conf: dict[str, str] | None = None) -> SparkSession:
+    """Create or get a session with the package defaults; ``conf`` entries override them."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **{k.replace("__", "."): v for k, v in conf.items()}}.items():
+    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
