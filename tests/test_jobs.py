@@ -106,3 +106,22 @@ def test_wide_and_narrow_agree_on_target_share(spark, sf):
     wide = analysis.common.wide(spark, sf)
     assert wide.where(~F.col("readmitted_binary").isin(0, 1)).count() == 0
     assert wide.where(F.col("primary_diagnosis_group").isNull()).count() == 0
+
+
+def test_validation_gate_fires_on_planted_violations(spark):
+    import pytest
+
+    from wardstat.operators.checks import ValidationError, enforce_gates, run_checks
+
+    # Made-up clean rows with one planted gate violation and one report-only violation.
+    df = spark.createDataFrame([("Male", 0, 3), ("Unknown/Invalid", 1, -2), ("Female", 0, 1)],
+                               "gender_clean string, target int, stay int")
+    report = run_checks(df, [("invalid_gender", F.col("gender_clean") == "Unknown/Invalid"),
+                             ("negative_stay", F.col("stay") < 0)], gates=["invalid_gender"])
+    with pytest.raises(ValidationError) as err:
+        enforce_gates(report)
+    assert err.value.failed == ["invalid_gender"]
+    assert {r["check"]: r["violations"] for r in err.value.report} == {"invalid_gender": 1, "negative_stay": 1}
+    ok = run_checks(df.where("stay >= 0"), [("invalid_gender", F.col("gender_clean") == "Unknown/Invalid")],
+                    gates=["invalid_gender"])
+    assert enforce_gates(ok).first()["passed"]

@@ -23,6 +23,19 @@ from wardstat.sources.tables import EXTRACT_SCHEMA
 
 EPOCH = "__epoch"
 
+# Keeps operator state in RocksDB on local disk rather than on the JVM heap, so the
+# per-encounter state can grow with the table; state is still checkpointed with the query.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Select the RocksDB state store unless the session already names a provider."""
+    current = spark.conf.get(_PROVIDER_KEY, None)
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    if current in (None, "", default):
+        spark.conf.set(_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
 
 def read_extract_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landing files at ``path`` (a folder, a glob or a single file) as an unbounded
@@ -44,6 +57,7 @@ def _epoch_writer(log_dir: str):
 
 
 def _run(query_df: DataFrame, log_dir: str, checkpoint: str, mode: str, once: bool):
+    use_rocksdb_state(query_df.sparkSession)
     writer = (query_df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
               .foreachBatch(_epoch_writer(log_dir)))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
