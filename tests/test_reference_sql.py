@@ -63,6 +63,8 @@ CASES = {
     "jdbc_table_export": (io.jdbc_table_export, R.JDBC_TABLE_EXPORT_SQL, False),
     "jdbc_query_scan": (io.jdbc_query_scan, R.JDBC_QUERY_SCAN_SQL, False),
     "validate_clean_table": (quality.validate_clean_table, R.VALIDATE_CLEAN_TABLE_SQL, False),
+    "staging_rejection_summary": (staging.staging_rejection_summary, R.STAGING_REJECTION_SUMMARY_SQL, False),
+    "rate_by_admission_source": (analysis.rate_by_admission_source, R.RATE_BY_ADMISSION_SOURCE_SQL, False),
 }
 
 # Jobs whose output is many times the extract are compared on the smallest fixture.

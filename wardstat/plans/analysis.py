@@ -138,3 +138,15 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select(TARGET, "measure", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                     F.col("q")[2].alias("q3")))
+
+
+def rate_by_admission_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission rate per admission source code of the wide clean rows, with the code's
+    description; aggregated first, so only the aggregated rows meet the lookup."""
+    from wardstat.plans.codes import lookups
+    from wardstat.sources.lookups import decode_codes
+
+    grouped = rates.outcome_rate(common.wide(spark, data_dir), "readmitted_binary", ["admission_source_id"])
+    decoded = decode_codes(grouped, lookups(spark, data_dir), {"admission_source_id": "description"})
+    return decoded.select("admission_source_id", "description", "total_encounters",
+                          "readmitted_count", "readmission_rate")

@@ -614,3 +614,19 @@ SELECT name AS "check", CAST(v AS BIGINT) AS violations, v = 0 AS passed,
 FROM (UNPIVOT k ON invalid_gender, non_binary_target, null_gender, null_diagnosis_group, null_age_group,
       negative_measures, dropped_rows INTO NAME name VALUE v)
 """
+
+STAGING_REJECTION_SUMMARY_SQL = f"""
+SELECT load_batch, reason, CAST(count(*) AS BIGINT) AS rows
+FROM (SELECT load_batch, unnest(reasons) AS reason FROM ({STAGING_REJECTIONS_SQL}) r)
+GROUP BY load_batch, reason
+"""
+
+RATE_BY_ADMISSION_SOURCE_SQL = f"""
+WITH lk AS ({CODE_LOOKUPS_SQL}),
+w AS (SELECT nullif(admission_source_id, '?') AS admission_source_id,
+             CASE WHEN readmitted = '<30' THEN 1 ELSE 0 END AS readmitted_binary
+      FROM encounter_extract WHERE {_WIDE_KEEP}),
+g AS (SELECT admission_source_id, {_triple('readmitted_binary')} FROM w GROUP BY 1)
+SELECT g.admission_source_id, lk.description, total_encounters, readmitted_count, readmission_rate
+FROM g LEFT JOIN lk ON lk.domain = 'admission_source_id' AND lk.code = {_int('g.admission_source_id', 'BIGINT')}
+"""

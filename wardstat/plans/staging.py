@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardstat import presets
 from wardstat.functions.numbers import half_up_mean
 from wardstat.operators import checks, profiling
+from wardstat.operators.staging import REASONS as REASONS_COLUMN
 from wardstat.operators.staging import accepted_rows, assess, rejected_rows
 from wardstat.plans import common
 from wardstat.session import run_dir
@@ -88,3 +89,11 @@ def inclusion_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
         ("valid_primary_diagnosis", code.isNotNull() & ~code.isin("", "?")),
         ("has_medication", F.col("num_medications") >= 1),
     ])
+
+
+def staging_rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refused extract rows per delivery batch and reason code (a row with several reasons
+    counts under each), for following data quality batch by batch."""
+    rejected = rejected_rows(assess(common.extract(spark, data_dir)))
+    return (rejected.select(presets.BATCH_COLUMN, F.explode(REASONS_COLUMN).alias("reason"))
+            .groupBy(presets.BATCH_COLUMN, "reason").agg(F.count(F.lit(1)).alias("rows")))
