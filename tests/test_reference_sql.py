@@ -65,6 +65,8 @@ CASES = {
     "validate_clean_table": (quality.validate_clean_table, R.VALIDATE_CLEAN_TABLE_SQL, False),
     "staging_rejection_summary": (staging.staging_rejection_summary, R.STAGING_REJECTION_SUMMARY_SQL, False),
     "rate_by_admission_source": (analysis.rate_by_admission_source, R.RATE_BY_ADMISSION_SOURCE_SQL, False),
+    "gender_domain": (quality.gender_domain, R.GENDER_DOMAIN_SQL, False),
+    "target_domain_counts": (quality.target_domain_counts, R.TARGET_DOMAIN_COUNTS_SQL, False),
 }
 
 # Jobs whose output is many times the extract are compared on the smallest fixture.

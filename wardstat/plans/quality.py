@@ -153,3 +153,14 @@ def row_count_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("raw_count"),
                   F.count_if(wide_keep_condition()).alias("clean_count")).withColumn(
         "dropped_count", F.col("raw_count") - F.col("clean_count"))
+
+
+def gender_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct clean gender values of the narrow table (a domain check after cleaning)."""
+    return common.narrow(spark, data_dir).select("gender_clean").distinct()
+
+
+def target_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each value of the clean 30-day target with its row count."""
+    return (common.narrow(spark, data_dir).groupBy("readmitted_flag_binary")
+            .agg(F.count(F.lit(1)).alias("counts")))

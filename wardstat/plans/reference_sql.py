@@ -630,3 +630,10 @@ g AS (SELECT admission_source_id, {_triple('readmitted_binary')} FROM w GROUP BY
 SELECT g.admission_source_id, lk.description, total_encounters, readmitted_count, readmission_rate
 FROM g LEFT JOIN lk ON lk.domain = 'admission_source_id' AND lk.code = {_int('g.admission_source_id', 'BIGINT')}
 """
+
+GENDER_DOMAIN_SQL = f"SELECT DISTINCT gender_clean FROM ({CLEAN_NARROW_SQL}) c"
+
+TARGET_DOMAIN_COUNTS_SQL = f"""
+SELECT readmitted_flag_binary, CAST(count(*) AS BIGINT) AS counts FROM ({CLEAN_NARROW_SQL}) c
+GROUP BY readmitted_flag_binary
+"""
