@@ -125,3 +125,21 @@ def test_validation_gate_fires_on_planted_violations(spark):
     ok = run_checks(df.where("stay >= 0"), [("invalid_gender", F.col("gender_clean") == "Unknown/Invalid")],
                     gates=["invalid_gender"])
     assert enforce_gates(ok).first()["passed"]
+
+
+def test_upsert_resumes_and_reruns_as_no_op(spark, odd):
+    from wardstat.plans.incremental import _committed, upsert_batches
+
+    raw = read_extract(spark, odd)
+    root = tempfile.mkdtemp(prefix="upsert-")
+    batches = sorted(r[0] for r in raw.select("load_batch").distinct().collect())
+    # A first run that stops after the early batches, then a full run resuming from it.
+    upsert_batches(spark, raw.where(F.col("load_batch") <= batches[len(batches) // 2]), root, 40)
+    first = _committed(spark, root)
+    state = upsert_batches(spark, raw, root, 40)
+    after = _committed(spark, root)
+    assert after[:len(first)] == first and after[-1][0] == batches[-1]
+    again = upsert_batches(spark, raw, root, 40)
+    assert _committed(spark, root) == after
+    want = staged_current(latest_versions(keyed_versions(raw)))
+    assert _same(staged_current(state), want) and _same(staged_current(again), want)
