@@ -143,3 +143,49 @@ def test_upsert_resumes_and_reruns_as_no_op(spark, odd):
     assert _committed(spark, root) == after
     want = staged_current(latest_versions(keyed_versions(raw)))
     assert _same(staged_current(state), want) and _same(staged_current(again), want)
+
+
+def test_drop_sparse_columns_matches_brute_force(spark, sf):
+    from wardstat.plans import cleaning
+
+    raw = read_extract(spark, sf)
+    pdf = raw.toPandas()
+    n = len(pdf)
+    sparse = [c for c in pdf.columns if 100 * ((pdf[c].isna()) | (pdf[c].astype(object) == "?")).sum() > 90 * n]
+    got = cleaning.drop_sparse_columns(spark, sf)
+    assert got.columns == [c for c in raw.columns if c not in sparse]
+    assert "weight" in sparse and got.count() == n
+
+
+def test_approx_quantiles_within_one_percent(spark, sf):
+    import math
+
+    import numpy as np
+
+    got = {(r["readmitted_flag_binary"], r["measure"]): r for r in analysis.approx_measure_quantiles(spark, sf).collect()}
+    pdf = common_narrow(spark, sf).toPandas()
+    for (target, measure), r in got.items():
+        vals = np.sort(pdf.loc[pdf["readmitted_flag_binary"] == target, measure].to_numpy())
+        n = len(vals)
+        assert r["n"] == n
+        for p, q in ((0.25, r["q1"]), (0.5, r["median"]), (0.75, r["q3"])):
+            exact_rank = math.ceil(p * n)
+            lo = np.searchsorted(vals, q, side="left") + 1
+            hi = np.searchsorted(vals, q, side="right")
+            assert lo <= hi, "value not taken from the data"
+            assert min(abs(exact_rank - lo), abs(exact_rank - hi)) <= 0.01 * n or lo <= exact_rank <= hi
+
+
+def common_narrow(spark, data_dir):
+    from wardstat.plans import common
+
+    return common.narrow(spark, data_dir)
+
+
+def test_csv_inferred_scan_types(spark, small):
+    df = io.csv_inferred_scan(spark, small)
+    types = dict(df.dtypes)
+    assert df.count() == read_extract(spark, small).count()
+    assert types["load_batch"] == "int" and types["loaded_at"].startswith("timestamp")
+    assert types["weight"] == "string" and types["diag_1"] == "string"
+    assert df.where(F.col("weight") == "?").count() > 0

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardstat import presets
 from wardstat.operators.cleaning import collapse_specialties as collapse
+from wardstat.operators.joins import join_lookup
 from wardstat.plans import common
 from wardstat.sources.lookups import decode_codes, parse_code_lookups
 
@@ -50,7 +51,7 @@ def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     lk = lookups(spark, data_dir).select(F.col("domain").alias("l_domain"), F.col("code").alias("l_code"))
     cond = (F.col("domain") == F.col("l_domain")) & (parse_integer(F.col("code_text"), "long") == F.col("l_code"))
-    return counts.join(F.broadcast(lk), cond, "left_anti")
+    return join_lookup(counts, lk, cond, "left_anti")
 
 
 def collapse_specialties(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardstat.operators.joins import join_lookup
 
 HEADER_SUFFIX = ",description"
+MAX_SECTIONS = 1_000
 
 
 def parse_code_lookups(lines: DataFrame, line_no: str = "line_no", line: str = "line") -> DataFrame:
@@ -30,7 +31,11 @@ def parse_code_lookups(lines: DataFrame, line_no: str = "line_no", line: str = "
         F.col("n").alias("h_n"),
         F.expr(f"substring(t, 1, length(t) - {len(HEADER_SUFFIX)})").alias("domain"))
     records = df.where(~is_header & (F.trim(F.col("t")) != ",") & (F.trim(F.col("t")) != ""))
-    owned = join_lookup(records, headers, F.col("h_n") < F.col("n"), "inner")
+    # The range condition is not an equi-join, so the headers must be broadcast; a file
+    # with more sections than a lookup can have is refused rather than cross-joined.
+    if headers.count() > MAX_SECTIONS:
+        raise ValueError(f"more than {MAX_SECTIONS} header lines in a code lookup file")
+    owned = records.join(F.broadcast(headers), F.col("h_n") < F.col("n"), "inner")
     owned = owned.groupBy("n", "t").agg(F.max_by("domain", "h_n").alias("domain"))
     code = F.trim(F.substring_index(F.col("t"), ",", 1))
     rest = F.trim(F.regexp_extract(F.col("t"), "^[^,]*,(.*)$", 1))
