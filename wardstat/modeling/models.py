@@ -21,16 +21,20 @@ def logistic_regression(n_train: int, label: str, max_iter: int = 500, tol: floa
 
 
 def random_forest(label: str, num_trees: int = 100, max_depth: int = 10, seed: int = 42) -> RandomForestClassifier:
-    """Bootstrap forest with Gini impurity and √p features per split."""
+    """Bootstrap forest with Gini impurity and √p features per split.
+
+    Node ids are cached with the rows and more tree nodes are split per pass over the
+    data; both settings change how the trees are grown, not the fitted model.
+    """
     return RandomForestClassifier(featuresCol=FEATURES, labelCol=label, numTrees=num_trees, maxDepth=max_depth,
                                   impurity="gini", featureSubsetStrategy="sqrt", bootstrap=True,
-                                  subsamplingRate=1.0, seed=seed)
+                                  subsamplingRate=1.0, seed=seed, cacheNodeIds=True, maxMemoryInMB=1024)
 
 
 def boosted_trees(label: str, max_iter: int = 60, max_depth: int = 5, step: float = 0.1, seed: int = 42) -> GBTClassifier:
     """Gradient-boosted trees with log-loss."""
     return GBTClassifier(featuresCol=FEATURES, labelCol=label, lossType="logistic", maxIter=max_iter,
-                         maxDepth=max_depth, stepSize=step, seed=seed)
+                         maxDepth=max_depth, stepSize=step, seed=seed, cacheNodeIds=True, maxMemoryInMB=1024)
 
 
 def fit(estimator, layout: FeatureLayout, train_features: DataFrame) -> PipelineModel:
