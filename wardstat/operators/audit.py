@@ -14,9 +14,9 @@ def utc_date(ts: Column) -> Column:
 
 
 def batch_date(batch: Column) -> Column:
-    """A yyyymmdd integer as a date."""
-    b = batch.cast("int")
-    return F.make_date(F.floor(b / 10000).cast("int"), (F.floor(b / 100) % 100).cast("int"), (b % 100).cast("int"))
+    """A yyyymmdd batch number as a date; null (never an error) when it is not a valid day.
+    Parsing and the conversion back to a date use the same zone, so the day is exact."""
+    return F.to_date(F.try_to_timestamp(batch.cast("string"), F.lit("yyyyMMdd")))
 
 
 def late_rows(df: DataFrame, batch: str = "load_batch", loaded_at: str = "loaded_at") -> DataFrame:
