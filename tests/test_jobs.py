@@ -20,8 +20,14 @@ def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def _landing_files(spark, data_dir):
+    from wardstat.sources.files import write_csv
+
+    return write_csv(read_extract(spark, data_dir), os.path.join(tempfile.mkdtemp(prefix="landing-csv-"), "x"))
+
+
 def test_csv_landing_scan_equals_extract(spark, odd):
-    got = io.csv_landing_scan(spark, odd)
+    got = io.read_landing_csv(spark, _landing_files(spark, odd))
     want = normalize_null_tokens(read_extract(spark, odd), ("?",), presets.EXTRACT_TEXT_COLUMNS)
     assert got.columns == want.columns
     assert _same(got, want)
@@ -183,7 +189,7 @@ def common_narrow(spark, data_dir):
 
 
 def test_csv_inferred_scan_types(spark, small):
-    df = io.csv_inferred_scan(spark, small)
+    df = io.read_landing_csv_inferred(spark, _landing_files(spark, small))
     types = dict(df.dtypes)
     assert df.count() == read_extract(spark, small).count()
     assert types["load_batch"] == "int" and types["loaded_at"].startswith("timestamp")

@@ -44,7 +44,6 @@ CASES = {
     "column_profile_typed": (staging.column_profile_typed, R.COLUMN_PROFILE_TYPED_SQL, True),
     "profile_drift": (quality.profile_drift, R.PROFILE_DRIFT_SQL, False),
     "normalize_null_tokens": (quality.normalize_null_tokens, R.NORMALIZE_NULL_TOKENS_SQL, False),
-    "csv_landing_scan": (io.csv_landing_scan, R.CSV_LANDING_SCAN_SQL, False),
     "build_clean_narrow": (cleaning.build_clean_narrow, R.BUILD_CLEAN_NARROW_SQL, False),
     "build_clean_wide": (cleaning.build_clean_wide, R.BUILD_CLEAN_WIDE_SQL, False),
     "load_code_lookups": (codes.load_code_lookups, R.LOAD_CODE_LOOKUPS_SQL, False),
@@ -61,7 +60,6 @@ CASES = {
     "classification_report": (models.classification_report, R.CLASSIFICATION_REPORT_SQL, False),
     "outcome_correlation": (analysis.outcome_correlation, R.OUTCOME_CORRELATION_SQL, False),
     "jdbc_table_export": (io.jdbc_table_export, R.JDBC_TABLE_EXPORT_SQL, False),
-    "jdbc_query_scan": (io.jdbc_query_scan, R.JDBC_QUERY_SCAN_SQL, False),
     "validate_clean_table": (quality.validate_clean_table, R.VALIDATE_CLEAN_TABLE_SQL, False),
     "staging_rejection_summary": (staging.staging_rejection_summary, R.STAGING_REJECTION_SUMMARY_SQL, False),
     "rate_by_admission_source": (analysis.rate_by_admission_source, R.RATE_BY_ADMISSION_SOURCE_SQL, False),

@@ -429,9 +429,6 @@ NORMALIZE_NULL_TOKENS_SQL = "SELECT " + ", ".join(
     f"CASE WHEN {c} IN ('?', 'None', '') THEN NULL ELSE {c} END AS {c}" for c in presets.EXTRACT_TEXT_COLUMNS
 ) + ", load_batch, loaded_at FROM encounter_extract"
 
-CSV_LANDING_SCAN_SQL = "SELECT " + ", ".join(
-    f"nullif({c}, '?') AS {c}" for c in presets.EXTRACT_TEXT_COLUMNS) + ", load_batch, loaded_at FROM encounter_extract"
-
 
 def _initcap(c: str) -> str:
     return f"array_to_string(list_transform(string_split({c}, ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ')"
@@ -596,7 +593,6 @@ SELECT __id AS encounter_id, loaded_at, column_name, col_value FROM
 """
 
 JDBC_TABLE_EXPORT_SQL = CLEAN_NARROW_SQL
-JDBC_QUERY_SCAN_SQL = STAGED_ENCOUNTERS_SQL
 
 VALIDATE_CLEAN_TABLE_SQL = f"""
 WITH c AS ({CLEAN_NARROW_SQL}),
