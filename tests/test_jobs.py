@@ -195,3 +195,24 @@ def test_csv_inferred_scan_types(spark, small):
     assert types["load_batch"] == "int" and types["loaded_at"].startswith("timestamp")
     assert types["weight"] == "string" and types["diag_1"] == "string"
     assert df.where(F.col("weight") == "?").count() > 0
+
+
+def test_stream_rates_snapshot_per_epoch(spark, odd):
+    # Landing files built from the odd fixture, two per trigger, so several snapshots are published.
+    from wardstat.plans.streams import rates_of_current
+    from wardstat.streaming import ingest
+
+    src = tempfile.mkdtemp(prefix="landing-rates-")
+    table = pq.read_table(os.path.join(odd, "encounter_extract.parquet"))
+    batches = sorted(set(table.column("load_batch").to_pylist()))
+    for i in range(4):
+        keep = set(batches[i::4])
+        pq.write_table(table.filter([b in keep for b in table.column("load_batch").to_pylist()]),
+                       os.path.join(src, f"part-{i}.parquet"))
+    root = tempfile.mkdtemp(prefix="stream-rates-")
+    ingest.start_current_versions(spark, ingest.read_extract_stream(spark, src, 1), root,
+                                  snapshot=rates_of_current).awaitTermination()
+    assert len(glob.glob(os.path.join(root, "snapshots", "epoch-*"))) == 4
+    got = ingest.read_snapshot(spark, root)
+    want = rates_of_current(latest_versions(keyed_versions(read_extract(spark, odd))))
+    assert _same(got.select(*want.columns), want)

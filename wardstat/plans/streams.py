@@ -4,6 +4,7 @@ with a durable checkpoint and returns the resulting table."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardstat import presets
 from wardstat.operators import rates
@@ -25,11 +26,20 @@ def stream_stage_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_from_stream(spark, table_path(data_dir, "encounter_extract"), run_dir(spark, "stream-stage"))
 
 
+def rates_of_current(current_versions: DataFrame) -> DataFrame:
+    """Readmission rate per diagnosis group over current encounter versions."""
+    staged = staged_current(current_versions).drop(presets.BATCH_COLUMN, presets.LOADED_AT_COLUMN)
+    return rates.outcome_rate(clean_narrow(staged), presets.LABEL_COLUMN, ["primary_diagnosis_group"])
+
+
 def stream_rate_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readmission rate per diagnosis group over the current version of each encounter."""
-    staged = stage_from_stream(spark, table_path(data_dir, "encounter_extract"), run_dir(spark, "stream-rates"))
-    return rates.ranked_rates(clean_narrow(staged.drop(presets.BATCH_COLUMN, presets.LOADED_AT_COLUMN)),
-                              presets.LABEL_COLUMN, "primary_diagnosis_group")
+    """Readmission rate per diagnosis group, republished after every micro-batch over the
+    current version of each encounter; returns the newest snapshot, highest rate first."""
+    root = run_dir(spark, "stream-rates")
+    source = ingest.read_extract_stream(spark, table_path(data_dir, "encounter_extract"))
+    ingest.start_current_versions(spark, source, root, snapshot=rates_of_current).awaitTermination()
+    return ingest.read_snapshot(spark, root).orderBy(
+        F.col("readmission_rate").desc_nulls_last(), F.col("primary_diagnosis_group"))
 
 
 def stream_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
