@@ -24,3 +24,30 @@ def test_flagship_prunes_columns(spark, sf):
     plan = _plan(analysis.readmission_rate_by_diagnosis(spark, sf))
     assert "medical_specialty" not in plan and "metformin" not in plan
     assert "Python" not in plan
+
+
+LAZY_JOBS = [
+    analysis.readmission_rate_by_diagnosis, analysis.readmission_analysis_report, analysis.readmission_rate_cube,
+    analysis.means_by_outcome, analysis.rate_series, analysis.rate_by_specialty_group,
+    analysis.rate_by_discharge_disposition, analysis.rate_by_admission_source,
+    analysis.diagnosis_groups_all_positions, analysis.drug_status_rates, analysis.outcome_correlation,
+    analysis.box_stats, analysis.approx_measure_quantiles,
+    quality.approx_column_profile, quality.profile_drift, quality.missing_columns_ranked, quality.unpivot_cells,
+    quality.normalize_null_tokens, quality.table_shape, quality.key_summary, quality.value_counts,
+    quality.encounters_per_patient, quality.numeric_ranges, quality.raw_quality_report, quality.duplicate_keys,
+    quality.identifier_leak_scan, quality.row_count_reconcile, quality.gender_domain, quality.target_domain_counts,
+]
+
+
+def test_no_python_evaluation_in_lazy_jobs(spark, small):
+    from wardstat.plans import audit, codes, staging
+
+    jobs = LAZY_JOBS + [audit.resent_encounter_changes, audit.late_row_report, codes.load_code_lookups,
+                        codes.decode_encounter_codes, codes.unmapped_codes, codes.collapse_specialties,
+                        staging.staging_rejections, staging.staging_rejection_summary, staging.preview_rows,
+                        staging.age_distribution, staging.outcome_distribution, staging.stay_by_raw_outcome,
+                        staging.inclusion_criteria, staging.column_profile_typed]
+    for job in jobs:
+        plan = _plan(job(spark, small))
+        for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
+            assert node not in plan, (job.__name__, node)
