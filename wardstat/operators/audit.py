@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardstat.session import work_dir
+
 
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
@@ -68,11 +70,10 @@ def with_previous(df: DataFrame, key: str, order: str, payload: Sequence[str], p
     partition when the key continues across the boundary (a table of one row per partition).
     """
     row = F.struct(F.col(order).alias("__o"), *[F.col(f"`{c}`") for c in payload])
+    work_dir(df.sparkSession)
     hot = (df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-           .where(F.col("__n") > hot_threshold).select(key)).persist()
-    n_hot = hot.count()
-    if n_hot == 0:
-        hot.unpersist()
+           .where(F.col("__n") > hot_threshold).select(key)).checkpoint(eager=True)
+    if hot.count() == 0:
         return _previous_by_window(df, key, order, row, prev)
     n = num_partitions or max(df.sparkSession.sparkContext.defaultParallelism,
                               int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
