@@ -216,3 +216,15 @@ def test_stream_rates_snapshot_per_epoch(spark, odd):
     got = ingest.read_snapshot(spark, root)
     want = rates_of_current(latest_versions(keyed_versions(read_extract(spark, odd))))
     assert _same(got.select(*want.columns), want)
+
+
+def test_profile_report_written_as_one_headed_csv(spark, small):
+    from wardstat.session import work_dir
+
+    prof = quality.profile_landing_table(spark, small)
+    reports = sorted(glob.glob(os.path.join(work_dir(spark), "runs", "profile-*", "column_profile", "*.csv")),
+                     key=os.path.getmtime)
+    with open(reports[-1], encoding="utf-8") as fh:
+        lines = fh.read().splitlines()
+    assert lines[0] == "column_name,data_type,nulls,uniq_values,total_data,null_percentage"
+    assert len(lines) == 1 + prof.count() == 53

@@ -73,7 +73,8 @@ def profile(df: DataFrame, tokens: Sequence[str] = ("?", "None", ""), count_null
     if count_null_as_value:
         uniq = uniq + F.when(F.col("nulls") > 0, 1).otherwise(0)
     types = schema_frame(df, columns)
-    joined = F.broadcast(types).join(per_col, "column_name", "left")
+    # per_col has one row per column, so it is the side to broadcast.
+    joined = types.join(F.broadcast(per_col), "column_name", "left")
     return joined.select(
         "position", "column_name", "data_type",
         F.coalesce(F.col("nulls"), F.lit(0)).cast("long").alias("nulls"),
