@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat import presets
-from wardstat.functions.codes import visit_tier
+from wardstat.functions.codes import diagnosis_group, visit_tier
 from wardstat.operators import rates
+from wardstat.operators.cleaning import specialty_group
+from wardstat.operators.distribution import box_plot
 from wardstat.plans import common
+from wardstat.plans.codes import lookups
+from wardstat.sources.lookups import decode_codes
 
 TARGET = presets.LABEL_COLUMN
 
@@ -57,8 +61,6 @@ def rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_by_specialty_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmission rate per broad specialty group of the wide clean rows."""
-    from wardstat.operators.cleaning import specialty_group
-
     df = specialty_group(common.wide(spark, data_dir).select("medical_specialty", "readmitted_binary"),
                          common.table(spark, data_dir, "specialty_groups"))
     return rates.ranked_rates(df, "readmitted_binary", "specialty_group")
@@ -69,9 +71,6 @@ def rate_by_discharge_disposition(spark: SparkSession, data_dir: str) -> DataFra
 
     The rates are aggregated first; only the (few) aggregated rows meet the lookup.
     """
-    from wardstat.plans.codes import lookups
-    from wardstat.sources.lookups import decode_codes
-
     grouped = rates.outcome_rate(common.wide(spark, data_dir), "readmitted_binary", ["discharge_disposition_id"])
     decoded = decode_codes(grouped, lookups(spark, data_dir), {"discharge_disposition_id": "description"})
     return decoded.select("discharge_disposition_id", "description", "total_encounters",
@@ -80,8 +79,6 @@ def rate_by_discharge_disposition(spark: SparkSession, data_dir: str) -> DataFra
 
 def diagnosis_groups_all_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmission rate per diagnosis group for diagnosis positions 1, 2 and 3."""
-    from wardstat.functions.codes import diagnosis_group
-
     df = common.wide(spark, data_dir)
     pairs = F.array(*[F.struct(F.lit(i).alias("position"), diagnosis_group(f"diag_{i}").alias("diagnosis_group"))
                       for i in (1, 2, 3)])
@@ -121,8 +118,6 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     exact interpolated quartiles come from ``percentile`` with the counts as frequencies,
     and the whiskers and outliers from one more pass over the histogram.
     """
-    from wardstat.operators.distribution import box_plot
-
     return box_plot(common.narrow(spark, data_dir), "number_emergency_visits", TARGET)
 
 
@@ -143,9 +138,6 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_by_admission_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmission rate per admission source code of the wide clean rows, with the code's
     description; aggregated first, so only the aggregated rows meet the lookup."""
-    from wardstat.plans.codes import lookups
-    from wardstat.sources.lookups import decode_codes
-
     grouped = rates.outcome_rate(common.wide(spark, data_dir), "readmitted_binary", ["admission_source_id"])
     decoded = decode_codes(grouped, lookups(spark, data_dir), {"admission_source_id": "description"})
     return decoded.select("admission_source_id", "description", "total_encounters",
