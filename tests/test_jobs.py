@@ -228,3 +228,25 @@ def test_profile_report_written_as_one_headed_csv(spark, small):
         lines = fh.read().splitlines()
     assert lines[0] == "column_name,data_type,nulls,uniq_values,total_data,null_percentage"
     assert len(lines) == 1 + prof.count() == 53
+
+
+def test_missing_input_raises(spark):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from wardstat.plans import cleaning
+
+    missing = os.path.join(tempfile.mkdtemp(prefix="empty-"), "nothing-here")
+    with pytest.raises(AnalysisException):
+        cleaning.build_clean_wide(spark, missing)
+
+
+def test_refresh_reports_counts(spark, small, caplog):
+    import logging
+
+    from wardstat.plans.staging import refresh_staging
+
+    with caplog.at_level(logging.INFO, logger="wardstat.plans.staging"):
+        out = refresh_staging(spark, read_extract(spark, small), tempfile.mkdtemp(prefix="stage-"))
+    assert out["staged_rows"] + out["rejected_rows"] == read_extract(spark, small).count()
+    assert any("quarantined" in r.getMessage() for r in caplog.records)

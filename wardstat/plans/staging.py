@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from wardstat.session import run_dir
 from wardstat.sources.catalog import publish_table
 
 STAGING_SCHEMA = "staging"
+log = logging.getLogger(__name__)
 
 
 def refresh_staging(spark: SparkSession, raw: DataFrame, root: str, schema: str = STAGING_SCHEMA,
@@ -35,8 +38,10 @@ def refresh_staging(spark: SparkSession, raw: DataFrame, root: str, schema: str
         rejected = publish_table(spark, rejected_rows(assessed), root, schema, quarantine)
     finally:
         assessed.unpersist()
-    return {"staged": staged, "rejected": rejected,
-            "staged_rows": staged.count(), "rejected_rows": rejected.count()}
+    counts = {"staged_rows": staged.count(), "rejected_rows": rejected.count()}
+    log.info("staged %(staged_rows)d rows into %(table)s; %(rejected_rows)d rows quarantined",
+             {**counts, "table": f"{schema}.{table}"})
+    return {"staged": staged, "rejected": rejected, **counts}
 
 
 def stage_encounters(spark: SparkSession, data_dir: str) -> DataFrame:

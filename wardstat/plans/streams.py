@@ -3,22 +3,29 @@ with a durable checkpoint and returns the resulting table."""
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat import presets
 from wardstat.operators import rates
 from wardstat.operators.cleaning import clean_narrow
-from wardstat.operators.upsert import staged_current
+from wardstat.operators.upsert import quarantined_current, staged_current
 from wardstat.session import run_dir
 from wardstat.sources.tables import table_path
 from wardstat.streaming import ingest
 
 
 def stage_from_stream(spark: SparkSession, source_path: str, root: str) -> DataFrame:
+    """Run the ingest stream over every landed file, write the quarantine of current
+    versions that fail the staging checks, and return the staged current versions."""
     query = ingest.start_current_versions(spark, ingest.read_extract_stream(spark, source_path), root)
     query.awaitTermination()
-    return staged_current(ingest.read_current_versions(spark, root))
+    current = ingest.read_current_versions(spark, root)
+    quarantined_current(current).write.parquet(os.path.join(root, f"quarantine-{uuid.uuid4().hex[:8]}"))
+    return staged_current(current)
 
 
 def stream_stage_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
