@@ -11,6 +11,7 @@ from wardstat.functions.numbers import parse_integer
 from wardstat.operators.cleaning import collapse_specialties as collapse
 from wardstat.operators.joins import join_lookup
 from wardstat.plans import common
+from wardstat.session import work_dir
 from wardstat.sources.lookups import decode_codes, parse_code_lookups
 
 DESCRIPTION_COLUMNS = {
@@ -21,7 +22,10 @@ DESCRIPTION_COLUMNS = {
 
 
 def lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_code_lookups(common.table(spark, data_dir, "id_mapping_lines"))
+    """The parsed lookup file, computed once per job: each decoded column joins against it,
+    so it is checkpointed instead of being parsed again for every join."""
+    work_dir(spark)
+    return parse_code_lookups(common.table(spark, data_dir, "id_mapping_lines")).checkpoint(eager=True)
 
 
 def load_code_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
