@@ -51,3 +51,17 @@ def test_no_python_evaluation_in_lazy_jobs(spark, small):
         plan = _plan(job(spark, small))
         for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
             assert node not in plan, (job.__name__, node)
+
+
+def test_per_patient_counts_pre_aggregate_before_patient_shuffle(spark, small):
+    """A patient holding a large share of rows must be spread by encounter first: the plan
+    aggregates by (patient, encounter) before any exchange on the patient alone."""
+    plan = _plan(quality.encounters_per_patient(spark, small))
+    lines = [ln.strip() for ln in plan.splitlines()]
+    exchanges = [i for i, ln in enumerate(lines) if "Exchange hashpartitioning" in ln]
+    patient_only = [i for i in exchanges if "encounter_id" not in lines[i]]
+    both = [i for i in exchanges if "encounter_id" in lines[i] and "patient_nbr" in lines[i]]
+    assert patient_only and both
+    # Lines are printed top-down, so the (patient, encounter) exchange sits below the patient one.
+    assert max(both) > min(patient_only)
+    assert "Expand" not in plan
