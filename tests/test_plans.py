@@ -65,3 +65,17 @@ def test_per_patient_counts_pre_aggregate_before_patient_shuffle(spark, small):
     # Lines are printed top-down, so the (patient, encounter) exchange sits below the patient one.
     assert max(both) > min(patient_only)
     assert "Expand" not in plan
+
+
+def test_lookup_join_falls_back_beyond_the_limit(spark):
+    from pyspark.sql import functions as F
+
+    from wardstat.operators.joins import join_lookup
+
+    big = spark.range(0, 2000).select((F.col("id") % 50).alias("k"), F.col("id"))
+    small = spark.range(0, 40).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
+    broadcast = join_lookup(big, small, "k", "left")
+    shuffled = join_lookup(big, small, "k", "left", max_rows=10)
+    assert "BroadcastHashJoin" in _plan(broadcast)
+    assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
+    assert shuffled.where(F.col("v").isNull()).count() == 2000 - 40 * 40
