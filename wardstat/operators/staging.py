@@ -34,6 +34,7 @@ DEFAULT_RULES = StagingRules()
 
 
 def _typed(raw: Column, kind: str, token: str) -> Column:
+    """A staged value: text as it is, or the integer of the text (null for ``token``)."""
     if kind == "string":
         return raw
     return parse_integer(F.when(raw != F.lit(token), raw), kind)
