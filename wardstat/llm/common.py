@@ -36,10 +36,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def dealt_anew(small: DataFrame, *keys: str) -> DataFrame:
+def dealt_anew(small: DataFrame) -> DataFrame:
     """Put an exchange of its own below a grouped table that is about to be joined.
 
     Adaptive execution splits the hot partitions of a join only where both sides are shuffled for
     that join. A side that is grouped by the join key would otherwise reuse the grouping's shuffle.
     """
-    return small.repartition(*[F.col(k) for k in keys])
+    return small.hint("rebalance")

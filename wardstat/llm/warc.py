@@ -130,7 +130,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                         F.sha1(payload).alias("digest"))
     responses = rows.groupBy("digest").agg(F.max("page_id").alias("response_id"), F.count("*").alias("copies")).where(
         "copies > 1 and response_id is not null")
-    rows = rows.join(dealt_anew(responses, "response_id"), "digest", "left").select(
+    rows = rows.join(dealt_anew(responses), "digest", "left").select(
         "page_id", "url", "payload", F.when(~F.col("page_id").eqNullSafe(F.col("response_id")), F.col("response_id")).alias("response_id"))
 
     def written(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
