@@ -133,24 +133,44 @@ def test_validation_gate_fires_on_planted_violations(spark):
     assert enforce_gates(ok).first()["passed"]
 
 
-def test_upsert_resumes_and_reruns_as_no_op(spark, odd):
-    from wardstat.plans.incremental import _committed, upsert_batches
+def test_upsert_takes_late_batches_and_reruns_as_no_op(spark, odd):
+    from wardstat.plans.incremental import committed, compact, upsert_batches
 
     raw = read_extract(spark, odd)
     root = tempfile.mkdtemp(prefix="upsert-")
     batches = sorted(r[0] for r in raw.select("load_batch").distinct().collect())
-    # A first run that stops after the early batches, then a full run resuming from it.
-    upsert_batches(spark, raw.where(F.col("load_batch") <= batches[len(batches) // 2]), root, 40)
-    first = _committed(spark, root)
+    half = len(batches) // 2
+    # The first run lacks an early batch, which then arrives together with the later ones.
+    upsert_batches(spark, raw.where(F.col("load_batch").isin(batches[:3] + batches[4:half])), root, 40)
+    first = committed(spark, root)
+    compact(spark, root)
     state = upsert_batches(spark, raw, root, 40)
-    after = _committed(spark, root)
-    assert after[:len(first)] == first and after[-1][0] == batches[-1]
+    after = committed(spark, root)
+    assert after[:len(first)] == first and sorted(b for c in after for b in c.batches) == batches
     again = upsert_batches(spark, raw, root, 40)
-    assert _committed(spark, root) == after
+    assert committed(spark, root) == after
     want = staged_current(latest_versions(keyed_versions(raw)))
     assert _same(staged_current(state), want) and _same(staged_current(again), want)
 
 
+def test_rates_by_payer_and_medication_count_every_clean_row(spark, odd):
+    rows = analysis.common.wide(spark, odd).select("payer_code", "change", "diabetes_med", "readmitted_binary").toPandas()
+    payers = {r["payer_group"]: (r["total_encounters"], r["readmitted_count"]) for r in analysis.rate_by_payer_group(spark, odd).collect()}
+    want = rows.groupby(rows["payer_code"].fillna("Unknown"))["readmitted_binary"].agg(["size", "sum"])
+    assert payers == {k: (n, s) for k, n, s in want.itertuples()}
+    got = analysis.medication_change_rates(spark, odd).collect()
+    assert sum(r["total_encounters"] for r in got) == len(rows)
+    assert {r["on_diabetes_med"] for r in got} <= {None, 0, 1}
+
+
+def test_quality_report_on_an_empty_extract(spark, monkeypatch, sf):
+    from wardstat.plans import common
+
+    empty = read_extract(spark, sf).limit(0)
+    monkeypatch.setattr(common, "extract", lambda *_: empty)
+    assert all(r["violations"] == 0 and r["passed"] for r in quality.raw_quality_report(spark, sf).collect())
+
+
 def test_drop_sparse_columns_matches_brute_force(spark, sf):
     from wardstat.plans import cleaning
 

@@ -53,14 +53,3 @@ def test_jdbc_round_trip_with_ranges(spark):
         back = read_jdbc(spark, url, "SELECT * FROM T", "ID", lo, hi, parts, props)
         ids = sorted(r[0] for r in back.collect())
         assert ids == list(range(1, 1001))
-
-
-def test_lookup_parse_refuses_too_many_sections(spark, monkeypatch):
-    import pytest
-
-    from wardstat.sources import lookups
-
-    monkeypatch.setattr(lookups, "MAX_SECTIONS", 2)
-    df = spark.createDataFrame([(i + 1, l) for i, l in enumerate(LINES)], "line_no long, line string")
-    with pytest.raises(ValueError):
-        lookups.parse_code_lookups(df)

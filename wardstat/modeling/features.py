@@ -65,27 +65,16 @@ class FeatureLayout:
                 VectorAssembler(inputCols=[f"__f{i}" for i in range(n)], outputCol=FEATURES)]
 
 
-MAX_CATEGORIES = 10_000
-
-
-def fit_layout(train: DataFrame, numeric: list[str], categorical: list[str],
-               max_categories: int = MAX_CATEGORIES) -> FeatureLayout:
+def fit_layout(train: DataFrame, numeric: list[str], categorical: list[str]) -> FeatureLayout:
     """Fit means, population deviations and category lists on training rows (two small
-    aggregates). The category lists become model parameters on the driver, so their size
-    is checked first: a column with more than ``max_categories`` distinct training values
-    is refused rather than expanded into that many indicator features."""
+    aggregates). The category lists are model parameters, one feature per category."""
     aggs = []
     for i, c in enumerate(numeric):
         aggs += [F.avg(F.col(c).cast("double")).alias(f"m{i}"), F.stddev_pop(F.col(c).cast("double")).alias(f"s{i}")]
     stats = train.agg(*aggs).first() if numeric else None
     num = [(c, float(stats[f"m{i}"] or 0.0), float(stats[f"s{i}"] or 0.0)) for i, c in enumerate(numeric)]
     pairs = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in categorical])
-    distinct_df = train.select(F.inline(pairs)).where(F.col("v").isNotNull()).distinct()
-    sizes = {r["c"]: r["n"] for r in distinct_df.groupBy("c").agg(F.count(F.lit(1)).alias("n")).collect()}
-    too_many = {c: n for c, n in sizes.items() if n > max_categories}
-    if too_many:
-        raise ValueError(f"too many categories to one-hot encode: {too_many}")
-    distinct = distinct_df.collect()
+    distinct = train.select(F.inline(pairs)).where(F.col("v").isNotNull()).distinct().collect()
     cats = []
     for c in categorical:
         values = sorted({r["v"] for r in distinct if r["c"] == c})

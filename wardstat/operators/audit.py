@@ -44,7 +44,8 @@ def _previous_by_window(df: DataFrame, key: str, order: str, row: Column, prev:
 
 
 def _previous_by_range(df: DataFrame, key: str, order: str, row: Column, prev: str, n: int) -> DataFrame:
-    ranged = df.repartitionByRange(n, key, order).withColumn("__pid", F.spark_partition_id())
+    # Range boundaries come from a sample, so both uses below must read the same stored partitions.
+    ranged = df.repartitionByRange(n, key, order).withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True)
     inside = Window.partitionBy("__pid").orderBy(key, order)
     before = F.lag(F.struct(F.col(key).alias("__k"), row.alias("__r"))).over(inside)
     within = ranged.withColumn(prev, before).withColumn(
@@ -92,7 +93,11 @@ def version_changes(df: DataFrame, key: str, version: str, columns: Sequence[str
     reach the ordering step; consecutive versions are paired by :func:`with_previous`, so
     no key is confined to one task however many versions it has.
     """
-    versions = (df.where(F.col(key).isNotNull())
+    # Few keys have more than one version; only their wide rows are shuffled.
+    resent = (df.where(F.col(key).isNotNull()).groupBy(key)
+              .agg(F.min(version).alias("__first"), F.max(version).alias("__last"))
+              .where("__first < __last").select(key))
+    versions = (df.join(resent, key, "left_semi")
                 .groupBy(key, version)
                 .agg(*[F.first(F.col(f"`{c}`"), ignorenulls=False).alias(c) for c in columns]))
     paired = with_previous(versions, key, version, columns).where(F.col("__prev").isNotNull())

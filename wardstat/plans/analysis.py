@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat import presets
-from wardstat.functions.codes import diagnosis_group, visit_tier
+from wardstat.functions.codes import diagnosis_group, truthy_flag, visit_tier
 from wardstat.operators import rates
 from wardstat.operators.cleaning import specialty_group
 from wardstat.operators.distribution import box_plot
@@ -66,6 +66,19 @@ def rate_by_specialty_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.ranked_rates(df, "readmitted_binary", "specialty_group")
 
 
+def rate_by_payer_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission rate per payer code of the wide clean rows; a missing code is Unknown."""
+    payer = F.coalesce(F.col("payer_code"), F.lit("Unknown")).alias("payer_group")
+    return rates.outcome_rate(common.wide(spark, data_dir).select(payer, "readmitted_binary"), "readmitted_binary", ["payer_group"])
+
+
+def medication_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission rate by medication change and by whether diabetes medication was prescribed."""
+    prescribed = F.when(F.col("diabetes_med").isNotNull(), truthy_flag("diabetes_med")).alias("on_diabetes_med")
+    df = common.wide(spark, data_dir).select("change", prescribed, "readmitted_binary")
+    return rates.outcome_rate(df, "readmitted_binary", ["change", "on_diabetes_med"])
+
+
 def rate_by_discharge_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmission rate per discharge disposition code with its description.
 

@@ -14,12 +14,13 @@ from wardstat.modeling.features import FeatureLayout, fit_layout, with_features
 from wardstat.modeling.models import boosted_trees, fit, logistic_regression, random_forest
 from wardstat.modeling.risk import score_encounters
 from wardstat.modeling.split import stratified_split
-from wardstat.operators.partitioning import spread
 from wardstat.plans import common
 from wardstat.session import run_dir, work_dir
 
 LABEL = presets.LABEL_COLUMN
 KEY = "encounter_id"
+#: Partitions of the training rows; part of what makes a fitted forest reproducible.
+TRAIN_PARTITIONS = 64
 
 
 class Prepared:
@@ -36,9 +37,12 @@ class Prepared:
         self.n_train, self.n_test = counts.get("train", 0), counts.get("test", 0)
 
     def train_features(self) -> DataFrame:
-        """Training rows with their feature vector, spread over all cores and kept for
-        the optimiser's many passes."""
-        return spread(with_features(self.train, self.layout).select(KEY, LABEL, "features")).persist()
+        """Training rows with their feature vector, kept for the optimiser's many passes.
+
+        Their partitions and order depend on the keys alone: a forest draws its samples by
+        position, so refitting gives the same model on any cluster."""
+        rows = with_features(self.train, self.layout).select(KEY, LABEL, "features")
+        return rows.repartition(TRAIN_PARTITIONS, KEY).sortWithinPartitions(KEY).persist()
 
 
 def stratified_split_job(spark: SparkSession, data_dir: str) -> DataFrame:

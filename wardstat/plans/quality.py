@@ -104,7 +104,7 @@ def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         ("zip_code_leaks", checks.whole_match(F.col("age"), patterns["zip"])),
     ]
     duplicates = ("duplicate_encounters",
-                  F.count(F.lit(1)) - F.countDistinct(enc) - F.max(F.when(enc.isNull(), 1).otherwise(0)))
+                  F.count(F.lit(1)) - F.countDistinct(enc) - F.coalesce(F.max(F.when(enc.isNull(), 1).otherwise(0)), F.lit(0)))
     report = checks.run_checks(df, rules, extra=[duplicates])
     order = ["duplicate_encounters"] + [n for n, _ in rules]
     return report.orderBy(F.array_position(F.array(*[F.lit(n) for n in order]), F.col("check")))

@@ -28,9 +28,9 @@ def stage_from_stream(spark: SparkSession, source_path: str, root: str) -> DataF
     return staged_current(current)
 
 
-def stream_stage_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stage_encounters(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Continuous ingest: the staged table kept current from the extract stream."""
-    return stage_from_stream(spark, table_path(data_dir, "encounter_extract"), run_dir(spark, "stream-stage"))
+    return stage_from_stream(spark, table_path(data_dir, "encounter_extract"), state_dir or run_dir(spark, "stream-stage"))
 
 
 def rates_of_current(current_versions: DataFrame) -> DataFrame:
@@ -39,19 +39,19 @@ def rates_of_current(current_versions: DataFrame) -> DataFrame:
     return rates.outcome_rate(clean_narrow(staged), presets.LABEL_COLUMN, ["primary_diagnosis_group"])
 
 
-def stream_rate_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rate_by_diagnosis(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Readmission rate per diagnosis group, republished after every micro-batch over the
     current version of each encounter; returns the newest snapshot, highest rate first."""
-    root = run_dir(spark, "stream-rates")
+    root = state_dir or run_dir(spark, "stream-rates")
     source = ingest.read_extract_stream(spark, table_path(data_dir, "encounter_extract"))
     ingest.start_current_versions(spark, source, root, snapshot=rates_of_current).awaitTermination()
     return ingest.read_snapshot(spark, root).orderBy(
         F.col("readmission_rate").desc_nulls_last(), F.col("primary_diagnosis_group"))
 
 
-def stream_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_batch_quality(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Running data-quality counts per delivery batch from the extract stream."""
-    root = run_dir(spark, "stream-quality")
+    root = state_dir or run_dir(spark, "stream-quality")
     source = ingest.read_extract_stream(spark, table_path(data_dir, "encounter_extract"))
     ingest.start_batch_quality(spark, source, root).awaitTermination()
     return ingest.read_batch_quality(spark, root)

@@ -25,14 +25,15 @@ _CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> str:
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> str:
     """Write ``df`` as headed CSV files into the new folder ``path``.
 
     Quoting is on for fields with separators, quotes or line breaks; an empty string is
     written as "" and null as an empty field, so the two stay distinct. The folder must not
-    exist yet: the writer never replaces data it did not make.
+    exist yet: the writer never replaces data it did not make. A file has at most
+    ``rows_per_file`` rows, so that files that cannot be split are still read in parallel.
     """
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file)
     for k, v in _CSV_OPTIONS.items():
         if v is not None:
             writer = writer.option(k, v)
@@ -41,14 +42,15 @@ def write_csv(df: DataFrame, path: str) -> str:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
-             null_tokens: Sequence[str] = (), infer: bool = False) -> DataFrame:
+             null_tokens: Sequence[str] = (), infer: bool = False, multi_line: bool = True) -> DataFrame:
     """Read headed CSV files.
 
     With ``schema`` the columns are typed as declared and nothing is inferred; with
-    ``infer`` the types are sampled from the data and tokens stay as text. Multi-line
-    quoted fields are supported. ``null_tokens`` become nulls in every text column.
+    ``infer`` the types are sampled from the data and tokens stay as text. Quoted
+    fields may hold line breaks; pass ``multi_line=False`` where none does, so that Spark can
+    split large files. ``null_tokens`` become nulls in every text column.
     """
-    reader = spark.read.option("multiLine", "true")
+    reader = spark.read.option("multiLine", str(multi_line).lower())
     for k, v in _CSV_OPTIONS.items():
         if v is not None and k != "emptyValue":
             reader = reader.option(k, v)

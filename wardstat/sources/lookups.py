@@ -3,14 +3,13 @@ separated by lines holding a lone comma, delivered one physical line per row."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstat.functions.numbers import parse_integer
 from wardstat.operators.joins import join_lookup
 
 HEADER_SUFFIX = ",description"
-MAX_SECTIONS = 1_000
 
 
 def parse_code_lookups(lines: DataFrame, line_no: str = "line_no", line: str = "line") -> DataFrame:
@@ -21,23 +20,16 @@ def parse_code_lookups(lines: DataFrame, line_no: str = "line_no", line: str = "
     its description the rest, with CSV quotes removed and edge spaces trimmed; text such as
     NULL stays text.
 
-    A record belongs to the nearest header above it. Headers are few (one per section), so
-    they are size-checked and broadcast, and each line picks its header with a range
-    condition and a per-line aggregate: no window over the whole file.
+    A record belongs to the nearest header above it, found in one pass over the file in line
+    order. A code lookup file is one small file, whatever the size of the extract.
     """
     text = F.regexp_replace(F.col(line), r"\r$", "")
     df = lines.select(F.col(line_no).alias("n"), text.alias("t"))
     is_header = F.col("t").endswith(HEADER_SUFFIX) & ~F.col("t").startswith(",")
-    headers = df.where(is_header).select(
-        F.col("n").alias("h_n"),
-        F.expr(f"substring(t, 1, length(t) - {len(HEADER_SUFFIX)})").alias("domain"))
-    records = df.where(~is_header & (F.trim(F.col("t")) != ",") & (F.trim(F.col("t")) != ""))
-    # The range condition is not an equi-join, so the headers must be broadcast; a file
-    # with more sections than a lookup can have is refused rather than cross-joined.
-    if headers.count() > MAX_SECTIONS:
-        raise ValueError(f"more than {MAX_SECTIONS} header lines in a code lookup file")
-    owned = records.join(F.broadcast(headers), F.col("h_n") < F.col("n"), "inner")
-    owned = owned.groupBy("n", "t").agg(F.max_by("domain", "h_n").alias("domain"))
+    domain = F.when(is_header, F.expr(f"substring(t, 1, length(t) - {len(HEADER_SUFFIX)})"))
+    above = F.last(domain, ignorenulls=True).over(Window.orderBy("n"))
+    owned = df.withColumn("domain", above).where(
+        ~is_header & (F.trim(F.col("t")) != ",") & (F.trim(F.col("t")) != "") & F.col("domain").isNotNull())
     code = F.trim(F.substring_index(F.col("t"), ",", 1))
     rest = F.trim(F.regexp_extract(F.col("t"), "^[^,]*,(.*)$", 1))
     inner = F.regexp_replace(F.regexp_extract(rest, '^"(.*)"$', 1), '""', '"')
