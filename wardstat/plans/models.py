@@ -19,8 +19,9 @@ from wardstat.session import run_dir, work_dir
 
 LABEL = presets.LABEL_COLUMN
 KEY = "encounter_id"
-#: Partitions of the training rows; part of what makes a fitted forest reproducible.
-TRAIN_PARTITIONS = 64
+#: Training rows in a partition. The number of partitions follows from the rows alone, not from the
+#: cluster, which is part of what makes a fitted forest reproducible.
+PARTITION_ROWS = 250_000
 
 
 class Prepared:
@@ -42,7 +43,8 @@ class Prepared:
         Their partitions and order depend on the keys alone: a forest draws its samples by
         position, so refitting gives the same model on any cluster."""
         rows = with_features(self.train, self.layout).select(KEY, LABEL, "features")
-        return rows.repartition(TRAIN_PARTITIONS, KEY).sortWithinPartitions(KEY).persist()
+        partitions = max(8, -(-self.n_train // PARTITION_ROWS))
+        return rows.repartition(partitions, KEY).sortWithinPartitions(KEY).persist()
 
 
 def stratified_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
