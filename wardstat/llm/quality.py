@@ -101,5 +101,5 @@ def judge(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and verdict for all documents."""
-    return judge(read_documents(spark, data_dir))
+    """Counts and verdict for all documents, without the rejecting rule: that depends on measured times."""
+    return judge(read_documents(spark, data_dir)).drop("rejected_by")

@@ -164,8 +164,8 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                 if rows:
                     yield pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    # The list is short, its archives are not: one task each.
-    return archives.repartition(max(archives.count(), 1), "path").mapInPandas(read, READ)
+    # The list is short, its archives are not: one task each. Ranges of paths, unlike hashes, don't collide.
+    return archives.repartitionByRange(max(archives.count(), 1), "path").mapInPandas(read, READ)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
