@@ -34,8 +34,9 @@ def valid_rows(df: DataFrame, required: str, gender: str,
 
 def clean_narrow(staged: DataFrame,
                  positives: Sequence[str] = presets.READMITTED_30_DAY_LABELS,
-                 admission_names: Mapping[int, str] = presets.ADMISSION_TYPE_NAMES) -> DataFrame:
-    """The 13-column clean table from staged rows.
+                 admission_names: Mapping[int, str] = presets.ADMISSION_TYPE_NAMES,
+                 keep: Sequence[str] = ()) -> DataFrame:
+    """The 13-column clean table from staged rows, followed by the columns of ``keep`` as they are.
 
     Keeps rows with a patient and a valid gender; maps gender synonyms; labels missing age
     and diagnosis 'Unknown'; zero-fills the measures; decodes admission type codes and
@@ -55,6 +56,7 @@ def clean_narrow(staged: DataFrame,
         F.when(code.isNull() | (code == "?"), unknown).otherwise(code).alias("primary_diag_code"),
         binary_target("readmitted_flag", positives).alias("readmitted_flag_binary"),
         diagnosis_group(code).alias("primary_diagnosis_group"),
+        *keep,
     )
 
 

@@ -7,7 +7,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardstat.functions.numbers import parse_integer
 from wardstat.operators.cleaning import drop_sparse_columns as drop_sparse
+from wardstat.operators.compare import differences
 from wardstat.plans import common
 from wardstat.session import run_dir
 from wardstat.sources.catalog import publish_view
@@ -34,6 +36,21 @@ def build_clean_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return df
 
 
+#: Columns of the narrow clean table and the wide table's columns that should agree with them.
+COMPARED = {
+    "gender_clean": "gender_clean", "length_of_stay": "time_in_hospital", "num_lab_procedures": "num_lab_procedures",
+    "num_medications": "num_medications", "number_emergency_visits": "number_emergency",
+    "number_inpatient_visits": "number_inpatient", "readmitted_flag_binary": "readmitted_binary",
+    "primary_diagnosis_group": "primary_diagnosis_group",
+}
+
+
+def compare_clean_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters that only one of the clean tables holds, and values on which the two disagree."""
+    return differences(common.narrow(spark, data_dir), common.wide(spark, data_dir), "encounter_id",
+                       parse_integer("encounter_id", "long"), COMPARED, ("narrow_value", "wide_value"))
+
+
 def drop_sparse_columns(spark: SparkSession, data_dir: str, max_missing_pct: float = 90.0) -> DataFrame:
     """The extract without columns whose missing share ('?' or null) exceeds the limit."""
     return drop_sparse(common.extract(spark, data_dir), max_missing_pct)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +21,21 @@ from wardstat.session import run_dir, work_dir
 
 LABEL = presets.LABEL_COLUMN
 KEY = "encounter_id"
+MODELS = ("logistic_regression", "random_forest")
 #: Training rows in a partition. The number of partitions follows from the rows alone, not from the
 #: cluster, which is part of what makes a fitted forest reproducible.
 PARTITION_ROWS = 250_000
 
 
+def training_rows(rows: DataFrame, count: int) -> DataFrame:
+    """Rows with their feature vector, kept for the optimiser's many passes.
+
+    Their partitions and order depend on the keys alone: a forest draws its samples by
+    position, so refitting gives the same model on any cluster."""
+    partitions = max(8, -(-count // PARTITION_ROWS))
+    return rows.select(KEY, LABEL, "features").repartition(partitions, KEY).sortWithinPartitions(KEY).persist()
+
+
 class Prepared:
     """The split clean rows (checkpointed), the fitted layout and the feature frames."""
 
@@ -38,13 +50,7 @@ class Prepared:
         self.n_train, self.n_test = counts.get("train", 0), counts.get("test", 0)
 
     def train_features(self) -> DataFrame:
-        """Training rows with their feature vector, kept for the optimiser's many passes.
-
-        Their partitions and order depend on the keys alone: a forest draws its samples by
-        position, so refitting gives the same model on any cluster."""
-        rows = with_features(self.train, self.layout).select(KEY, LABEL, "features")
-        partitions = max(8, -(-self.n_train // PARTITION_ROWS))
-        return rows.repartition(partitions, KEY).sortWithinPartitions(KEY).persist()
+        return training_rows(with_features(self.train, self.layout), self.n_train)
 
 
 def stratified_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +151,29 @@ def score_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _both_scored(spark, data_dir)[1]
 
 
+def _by_model(spark: SparkSession, data_dir: str, evaluate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``evaluate`` applied to each model's scored test rows, under the model's name."""
+    scored = score_test_rows(spark, data_dir).checkpoint(eager=True)
+    parts = [evaluate(scored.where(F.col("model") == name)).select(F.lit(name).alias("model"), "*") for name in MODELS]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def model_threshold_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC and precision-recall points of both fitted models at every distinct test probability."""
+    return _by_model(spark, data_dir, lambda rows: metrics.threshold_curve(rows, LABEL, "probability"))
+
+
+def model_classification_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class and averaged precision, recall and F1 of both fitted models on the test rows, with
+    the confusion matrix in the rows of the classes."""
+    def report(rows: DataFrame) -> DataFrame:
+        cells = metrics.confusion_matrix(rows, LABEL, "predicted").groupBy(F.col("actual").cast("string").alias("label")).agg(
+            *[F.sum(F.when(F.col("predicted") == p, F.col("row_count"))).alias(f"predicted_{p}") for p in (0, 1)])
+        return metrics.classification_report(rows, LABEL, "predicted").join(cells, "label", "left")
+
+    return _by_model(spark, data_dir, report)
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's normalised impurity importances, ranked, per layout feature."""
     p = Prepared(spark, data_dir)
@@ -167,7 +196,7 @@ def train_readmission_models(spark: SparkSession, data_dir: str) -> DataFrame:
     p, scored = _both_scored(spark, data_dir, save_to=out)
     scored = scored.persist()
     rows = []
-    for name in ("logistic_regression", "random_forest"):
+    for name in MODELS:
         s = scored.where(F.col("model") == name)
         auc = _auc_value(s)
         rep = {r["label"]: r for r in metrics.classification_report(s, LABEL, "predicted").collect()}
