@@ -46,16 +46,27 @@ def test_mix_meets_the_targets(spark, block):
     assert mixing.mixed_documents(docs, block).columns == docs.columns
 
 
+def best_fit_one_by_one(lengths, capacity):
+    """What is left of each sequence after best fit decreasing."""
+    gaps = []
+    for length in sorted(lengths, reverse=True):
+        fitting = [(gap, i) for i, gap in enumerate(gaps) if gap >= length]
+        if fitting:
+            gaps[min(fitting)[1]] -= length
+        else:
+            gaps.append(capacity - length)
+    return gaps
+
+
 def test_packing_round_trip(spark):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rows = odd_rows() + [(900, "end <|endoftext|> of\r\n\r\n  text  it's 123 ", "en", "a", None)]
     pieces = spark.createDataFrame(packing.token_pieces(frame(spark, rows), tokenizer, 256, with_ids=True).collect(), packing.PIECES + ", ids binary")
-    for shard in (10, 10_000):
-        packed = packing.packed(pieces, 256, shard).toPandas()
-        assert len(packed) == pieces.count()
-        for _, group in packed.sort_values("offset").groupby("sequence_id"):
-            assert group["offset"].tolist() == [0, *group["length"].cumsum()[:-1]] and group["length"].sum() <= 256
-        assert packed["sequence_id"].nunique() <= 1.05 * -(-packed["length"].sum() // 256) + 1
+    packed = packing.packed(pieces, 256).toPandas()
+    assert len(packed) == pieces.count()
+    for _, group in packed.sort_values("offset").groupby("sequence_id"):
+        assert group["offset"].tolist() == [0, *group["length"].cumsum()[:-1]] and group["length"].sum() <= 256
+    assert packed["sequence_id"].nunique() == len(best_fit_one_by_one(packed["length"], 256))
     reference = Tokenizer.from_file(tokenizer.replace(".tiktoken", ".json"))
     for i, text, *_ in rows:
         own = packed[packed["doc_id"] == i].sort_values("piece")
@@ -65,13 +76,17 @@ def test_packing_round_trip(spark):
 
 
 @pytest.mark.parametrize("seed", range(5))
-def test_best_fit_is_close_to_full(seed):
-    lengths = np.random.default_rng(seed).integers(1, [60, 100, 40, 101, 51][seed], 3000)
-    sequence, offset = packing.best_fit(lengths, 100)
-    used = np.zeros((sequence.max() + 1, 100), int)
-    for s, o, n in zip(sequence, offset, lengths):
+def test_best_fit_equals_placing_one_by_one(spark, seed):
+    lengths = np.random.default_rng(seed).integers(1, [60, 100, 40, 101, 5][seed], 3000)
+    lengths[:1000] = lengths[0]  # a third has one length
+    pieces = spark.createDataFrame([(int(x),) for x in lengths], "length long").repartition(5)
+    got = packing.packed(pieces, 100).toPandas()
+    assert sorted(got["length"]) == sorted(lengths)
+    used = np.zeros((got["sequence_id"].max() + 1, 100), int)
+    for n, s, o in got.itertuples(index=False):
         used[s, o:o + n] += 1
-    assert used.max() == 1 and len(used) <= 1.03 * max(lengths.sum() / 100, (lengths > 50).sum()) + 1
+    assert used.max() == 1
+    assert sorted(used.sum(axis=1)) == sorted(100 - x for x in best_fit_one_by_one(lengths, 100))
 
 
 def test_archives_round_trip(spark):
