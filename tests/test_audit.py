@@ -11,7 +11,7 @@ def test_previous_row_across_partitions(spark):
     # Made-up rows: key 'hot' holds 600 of 700 versions.
     rows = [("hot", i, f"v{i % 7}") for i in range(600)] + [(f"k{j}", i, f"w{i}") for j in range(50) for i in range(2)]
     df = spark.createDataFrame(rows, "k string, t long, v string")
-    got = with_previous(df, "k", "t", ["v"], hot_threshold=100, num_partitions=16).select(
+    got = with_previous(df, "k", "t", ["v"], num_partitions=16).select(
         "k", "t", F.col("__prev.__o").alias("pt"), F.col("__prev.v").alias("pv"))
     w = Window.partitionBy("k").orderBy("t")
     want = df.select("k", "t", F.lag("t").over(w).alias("pt"), F.lag("v").over(w).alias("pv"))
@@ -20,7 +20,7 @@ def test_previous_row_across_partitions(spark):
         F.spark_partition_id()).distinct().count() > 1
 
 
-def test_previous_row_without_hot_keys(spark):
+def test_previous_row_of_small_keys(spark):
     rows = [(f"k{j}", i, f"w{i}") for j in range(30) for i in range(3)]
     df = spark.createDataFrame(rows, "k string, t long, v string")
     got = with_previous(df, "k", "t", ["v"]).select("k", "t", F.col("__prev.__o").alias("pt"))

@@ -35,15 +35,20 @@ def late_rows(df: DataFrame, batch: str = "load_batch", loaded_at: str = "loaded
     )
 
 
-# Versions per key above which a key is paired by the range-partitioned path.
-HOT_KEY_ROWS = 100_000
-
-
-def _previous_by_window(df: DataFrame, key: str, order: str, row: Column, prev: str) -> DataFrame:
-    return df.withColumn(prev, F.lag(row).over(Window.partitionBy(key).orderBy(order)))
-
+def with_previous(df: DataFrame, key: str, order: str, payload: Sequence[str], prev: str = "__prev",
+                  num_partitions: int | None = None) -> DataFrame:
+    """Attach to every row the previous row of the same ``key`` in ``order`` (as a struct
+    of ``order`` and ``payload``, null for a key's first row). (key, order) must be unique.
 
-def _previous_by_range(df: DataFrame, key: str, order: str, row: Column, prev: str, n: int) -> DataFrame:
+    Rows are range-partitioned on (key, order), so a key with very many rows spreads over
+    tasks. A window inside each partition pairs neighbours, and a partition's first row takes
+    the last row of the preceding non-empty partition when the key continues across the
+    boundary (a table of one row per partition).
+    """
+    row = F.struct(F.col(order).alias("__o"), *[F.col(f"`{c}`") for c in payload])
+    work_dir(df.sparkSession)
+    n = num_partitions or max(df.sparkSession.sparkContext.defaultParallelism,
+                              int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # Range boundaries come from a sample, so both uses below must read the same stored partitions.
     ranged = df.repartitionByRange(n, key, order).withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True)
     inside = Window.partitionBy("__pid").orderBy(key, order)
@@ -58,32 +63,6 @@ def _previous_by_range(df: DataFrame, key: str, order: str, row: Column, prev: s
     return joined.withColumn(prev, F.coalesce(F.col(prev), from_boundary)).drop("__pid", "__carry")
 
 
-def with_previous(df: DataFrame, key: str, order: str, payload: Sequence[str], prev: str = "__prev",
-                  hot_threshold: int = HOT_KEY_ROWS, num_partitions: int | None = None) -> DataFrame:
-    """Attach to every row the previous row of the same ``key`` in ``order`` (as a struct
-    of ``order`` and ``payload``, null for a key's first row). (key, order) must be unique.
-
-    Rows per key are counted first (a partial aggregate). Keys with at most
-    ``hot_threshold`` rows are paired by a window partitioned by key. The rows of hotter keys,
-    which a per-key window would confine to one task, are range-partitioned on (key, order)
-    so each such key spreads over many tasks; a window inside each range partition pairs
-    neighbours, and a partition's first row takes the last row of the preceding non-empty
-    partition when the key continues across the boundary (a table of one row per partition).
-    """
-    row = F.struct(F.col(order).alias("__o"), *[F.col(f"`{c}`") for c in payload])
-    work_dir(df.sparkSession)
-    hot = (df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-           .where(F.col("__n") > hot_threshold).select(key)).checkpoint(eager=True)
-    if hot.count() == 0:
-        return _previous_by_window(df, key, order, row, prev)
-    n = num_partitions or max(df.sparkSession.sparkContext.defaultParallelism,
-                              int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    # At most rows / hot_threshold keys can be hot, so the hot key set is small.
-    cold = _previous_by_window(df.join(F.broadcast(hot), key, "left_anti"), key, order, row, prev)
-    warm = _previous_by_range(df.join(F.broadcast(hot), key, "left_semi"), key, order, row, prev, n)
-    return cold.unionByName(warm)
-
-
 def version_changes(df: DataFrame, key: str, version: str, columns: Sequence[str]) -> DataFrame:
     """For consecutive versions of each key (distinct ``version`` values in order), one row
     per column whose value differs: key, column_name, old_value, new_value and both

@@ -23,16 +23,20 @@ def readmission_rate_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFra
     return rates.ranked_rates(common.narrow(spark, data_dir), TARGET, "primary_diagnosis_group")
 
 
-def readmission_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def analysis_report(clean: DataFrame) -> DataFrame:
     """Rate overall, per age group, per diagnosis group and per emergency-visit tier."""
-    df = common.narrow(spark, data_dir)
-    return rates.rate_report(df, TARGET, [
+    return rates.rate_report(clean, TARGET, [
         ("age_group", F.col("age_group")),
         ("primary_diagnosis_group", F.col("primary_diagnosis_group")),
         ("emergency_visit_tier", visit_tier("number_emergency_visits")),
     ])
 
 
+def readmission_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate overall, per age group, per diagnosis group and per emergency-visit tier."""
+    return analysis_report(common.narrow(spark, data_dir))
+
+
 def readmission_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rates for every combination of age group, gender and admission type with all
     subtotals and the grand total."""

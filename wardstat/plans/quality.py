@@ -85,10 +85,9 @@ def numeric_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.numeric_ranges(common.extract(spark, data_dir), presets.EXTRACT_MEASURES)
 
 
-def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw-data check in one aggregate; reported, never raised."""
-    df = tokens_to_nulls(common.extract(spark, data_dir), presets.CLEANING_NULL_TOKENS,
-                         presets.EXTRACT_TEXT_COLUMNS)
+def raw_checks(raw: DataFrame) -> DataFrame:
+    """Every raw-data check of the extract in one aggregate."""
+    df = tokens_to_nulls(raw, presets.CLEANING_NULL_TOKENS, presets.EXTRACT_TEXT_COLUMNS)
     enc, pat, gender, diag1 = (F.col(c) for c in ("encounter_id", "patient_nbr", "gender", "diag_1"))
     patterns = dict(presets.IDENTIFIER_PATTERNS)
     lo, hi = presets.STAY_RANGE
@@ -110,6 +109,11 @@ def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.orderBy(F.array_position(F.array(*[F.lit(n) for n in order]), F.col("check")))
 
 
+def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw-data check in one aggregate; reported, never raised."""
+    return raw_checks(common.extract(spark, data_dir))
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-null encounter key delivered on more than one row, with its row count."""
     return checks.repeated_keys(common.extract(spark, data_dir), "encounter_id")
@@ -121,11 +125,9 @@ def identifier_leak_scan(spark: SparkSession, data_dir: str) -> DataFrame:
                                  presets.IDENTIFIER_PATTERNS)
 
 
-def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = common.extract(spark, data_dir)
-    clean = common.narrow(spark, data_dir)
+def clean_checks(clean: DataFrame, raw_rows: int) -> DataFrame:
+    """Every check of the clean table, with the rows that cleaning dropped of ``raw_rows``."""
     g, t = F.col("gender_clean"), F.col("readmitted_flag_binary")
-    raw_rows = raw.agg(F.count(F.lit(1)).alias("n")).first()["n"]
     rules = [
         ("invalid_gender", g == "Unknown/Invalid"),
         ("non_binary_target", t.isNull() | ~t.isin(0, 1)),
@@ -140,6 +142,10 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
                              gates=["invalid_gender", "non_binary_target", "null_gender", "null_diagnosis_group"])
 
 
+def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_checks(common.narrow(spark, data_dir), common.extract(spark, data_dir).count())
+
+
 def validate_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile counts and check the clean table's domains; raises when a gate fails,
     after the full report was produced."""
