@@ -3,9 +3,11 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from wardstat.plans.io import DERBY_DRIVER, embedded_database_url
+from wardstat.plans import cleaning
 from wardstat.sources.files import read_csv, write_csv
 from wardstat.sources.jdbc import read_jdbc, write_jdbc
 from wardstat.sources.lookups import decode_codes, parse_code_lookups
@@ -53,3 +55,15 @@ def test_jdbc_round_trip_with_ranges(spark):
         back = read_jdbc(spark, url, "SELECT * FROM T", "ID", lo, hi, parts, props)
         ids = sorted(r[0] for r in back.collect())
         assert ids == list(range(1, 1001))
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_wide_clean_table_is_replaced(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    name = f"{cleaning.CLEAN_SCHEMA}.{cleaning.WIDE_TABLE}"
+    cleaning.build_clean_wide(spark, data_dir)
+    first = set(spark.table(name).inputFiles())
+    wide = cleaning.build_clean_wide(spark, data_dir)
+    table = spark.table(name)
+    assert first.isdisjoint(table.inputFiles()) and table.columns == wide.columns
+    assert table.exceptAll(wide).count() == 0 and table.count() == wide.count()

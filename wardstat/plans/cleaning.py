@@ -3,8 +3,6 @@ as CSV) and sparse-column dropping."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstat.functions.numbers import parse_integer
@@ -12,10 +10,10 @@ from wardstat.operators.cleaning import drop_sparse_columns as drop_sparse
 from wardstat.operators.compare import differences
 from wardstat.plans import common
 from wardstat.session import run_dir
-from wardstat.sources.catalog import publish_view
-from wardstat.sources.files import write_csv
+from wardstat.sources.catalog import publish_csv_table, publish_view
 
 CLEAN_VIEW = "v_clean_patient_data"
+CLEAN_SCHEMA, WIDE_TABLE = "clean", "clean_encounters_wide"
 
 
 def build_clean_narrow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,16 +21,12 @@ def build_clean_narrow(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_view(common.narrow(spark, data_dir), CLEAN_VIEW)
 
 
-def write_clean_wide(df: DataFrame, path: str) -> str:
-    """Write the wide clean table as headed CSV files into the new folder ``path``."""
-    return write_csv(df, path)
-
-
 def build_clean_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw column, invalid rows dropped, measures filled, clean gender, target and
-    diagnosis group; written as headed CSV. A missing input raises."""
+    diagnosis group; written as headed CSV. The catalog table ``clean.clean_encounters_wide``
+    then reads the new files instead of the last run's. A missing input raises."""
     df = common.wide(spark, data_dir)
-    write_clean_wide(df, os.path.join(run_dir(spark, "clean-wide"), "clean_encounters"))
+    publish_csv_table(df, run_dir(spark, "clean-wide"), CLEAN_SCHEMA, WIDE_TABLE)
     return df
 
 

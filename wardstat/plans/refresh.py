@@ -44,7 +44,7 @@ def refresh_reports(spark: SparkSession, raw: DataFrame, root: str, schema: str
     clean_rows = log[-1][3]
     enforce_gates(publish("validate_clean_table", clean_rows, clean_checks(clean, raw_rows), "validation", has_checks=True))
     publish("readmission_analysis_report", clean_rows, analysis_report(clean), "readmission_rates")
-    return publish_table(spark, spark.createDataFrame(log, LOG), root, schema, "refresh_log")
+    return publish_table(spark, spark.createDataFrame(log, LOG).coalesce(1), root, schema, "refresh_log")
 
 
 def refresh_readmission_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardstat.sources.files import csv_read_options, write_csv
+
 
 def publish_table(spark: SparkSession, df: DataFrame, root: str, schema: str, table: str) -> DataFrame:
     """Write ``df`` as Parquet under ``root`` and make ``schema.table`` read it.
@@ -23,6 +25,15 @@ def publish_table(spark: SparkSession, df: DataFrame, root: str, schema: str, ta
     return spark.table(f"`{schema}`.`{table}`")
 
 
+def publish_csv_table(df: DataFrame, root: str, schema: str, table: str) -> DataFrame:
+    """Write ``df`` as headed CSV files under ``root`` and make ``schema.table`` read them."""
+    spark = df.sparkSession
+    path = write_csv(df, os.path.join(root, f"{table}-{uuid.uuid4().hex[:12]}"))
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
+    spark.sql(f"DROP TABLE IF EXISTS `{schema}`.`{table}`")
+    return spark.catalog.createTable(f"`{schema}`.`{table}`", path, "csv", df.schema, **csv_read_options())
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` as a temporary view that SQL queries can read, and return the view."""
     df.createOrReplaceTempView(name)

@@ -41,6 +41,14 @@ def write_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> str:
     return path
 
 
+def csv_read_options(multi_line: bool = True) -> dict[str, str]:
+    """Reader options that give back what :func:`write_csv` wrote."""
+    options = {k: v for k, v in _CSV_OPTIONS.items() if v is not None}
+    # An unquoted empty field is null; a quoted "" is an empty string. The parser reports
+    # unquoted empty fields as ``nullValue``, so it gets a marker no text contains.
+    return {**options, "multiLine": str(multi_line).lower(), "nullValue": "\u0000", "emptyValue": ""}
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
              null_tokens: Sequence[str] = (), infer: bool = False, multi_line: bool = True) -> DataFrame:
     """Read headed CSV files.
@@ -50,13 +58,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     fields may hold line breaks; pass ``multi_line=False`` where none does, so that Spark can
     split large files. ``null_tokens`` become nulls in every text column.
     """
-    reader = spark.read.option("multiLine", str(multi_line).lower())
-    for k, v in _CSV_OPTIONS.items():
-        if v is not None and k != "emptyValue":
-            reader = reader.option(k, v)
-    # An unquoted empty field is null; a quoted "" is an empty string. The parser reports
-    # unquoted empty fields as ``nullValue``, so it gets a marker no text contains.
-    reader = reader.option("nullValue", "\u0000").option("emptyValue", "")
+    reader = spark.read.options(**csv_read_options(multi_line))
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "true")
     elif infer:
