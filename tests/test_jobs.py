@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from wardstat import presets
@@ -146,13 +147,35 @@ def test_upsert_takes_late_batches_and_reruns_as_no_op(spark, odd):
     compact(spark, root)
     state = upsert_batches(spark, raw, root, 40)
     after = committed(spark, root)
-    assert after[:len(first)] == first and sorted(b for c in after for b in c.batches) == batches
+    assert after[:len(first)] == first and sorted(b.batch for c in after for b in c.batches) == batches
     again = upsert_batches(spark, raw, root, 40)
     assert committed(spark, root) == after
     want = staged_current(latest_versions(keyed_versions(raw)))
     assert _same(staged_current(state), want) and _same(staged_current(again), want)
 
 
+def test_upsert_takes_rows_that_land_late_in_a_known_batch(spark, odd):
+    from wardstat.plans.incremental import committed, upsert_batches
+
+    raw = read_extract(spark, odd)
+    root = tempfile.mkdtemp(prefix="upsert-")
+    for day in ("2026-02-20", "2026-04-15"):
+        upsert_batches(spark, raw.where(F.col("loaded_at") < day), root, 40)
+    state = upsert_batches(spark, raw, root, 40)
+    assert _same(staged_current(state), staged_current(latest_versions(keyed_versions(raw))))
+    commits = committed(spark, root)
+    upsert_batches(spark, raw, root, 40)
+    assert committed(spark, root) == commits
+
+
+def test_unreadable_commit_log_is_an_error(spark, tmp_path):
+    from wardstat.plans.incremental import committed
+
+    assert committed(spark, str(tmp_path / "nothing")) == []
+    with pytest.raises(Exception):
+        committed(spark, "no-such-file-system://state")
+
+
 def test_rates_by_payer_and_medication_count_every_clean_row(spark, odd):
     rows = analysis.common.wide(spark, odd).select("payer_code", "change", "diabetes_med", "readmitted_binary").toPandas()
     payers = {r["payer_group"]: (r["total_encounters"], r["readmitted_count"]) for r in analysis.rate_by_payer_group(spark, odd).collect()}

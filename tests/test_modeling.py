@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardstat.modeling import metrics
 from wardstat.modeling.features import fit_layout, with_features
 from wardstat.modeling.models import logistic_regression
+from wardstat.modeling.risk import risk_score
 from wardstat.modeling.split import class_quotas, stratified_split
 
 
@@ -127,3 +128,15 @@ def test_logistic_regression_matches_newton(spark):
     exact = _newton(X, y)
     got = np.append(model.coefficients.toArray(), model.intercept)
     assert np.allclose(got, exact, rtol=1e-3, atol=1e-4)
+
+
+def test_risk_score_by_hand(spark):
+    """Thousandths: 100, age up to 150, stay 15 a day, emergency visits 80 and inpatient visits 60 each, diagnosis up to 100."""
+    rows = [("[70-80)", 3, 1, 1, "Diabetes", 0.535), ("[50-60)", 2, 0, 1, "Circulatory", 0.32), ("[0-10)", 0, 0, 0, "Other", 0.1),
+            ("[80-90)", 10, 4, 4, "Other", 0.85), (None, None, None, None, None, 0.1), ("[60-70)", -5, 3, -1, "Diabetes", 0.52),
+            ("[80-90)", 14, 50, 50, "Diabetes", 0.95)]
+    df = spark.createDataFrame(rows, "age_group string, length_of_stay int, number_emergency_visits int, number_inpatient_visits int, "
+                                     "primary_diagnosis_group string, expected double")
+    assert [r["s"] for r in df.select(risk_score().alias("s")).collect()] == [r[-1] for r in rows]
+    assert df.limit(1).select(risk_score(base=-900)).first()[0] == 0.02
+    assert df.where("number_emergency_visits = 50").select(risk_score(base=300)).first()[0] == 0.95

@@ -37,12 +37,11 @@ def training_rows(rows: DataFrame, count: int) -> DataFrame:
 
 
 class Prepared:
-    """The split clean rows (checkpointed), the fitted layout and the feature frames."""
+    """The split clean rows (stored once by the split), the fitted layout and the feature frames."""
 
     def __init__(self, spark: SparkSession, data_dir: str, seed: int = presets.SPLIT_SEED):
         work_dir(spark)
-        split = stratified_split(common.narrow(spark, data_dir), LABEL, KEY, presets.TEST_FRACTION, seed)
-        self.split = split.checkpoint(eager=True)
+        self.split = stratified_split(common.narrow(spark, data_dir), LABEL, KEY, presets.TEST_FRACTION, seed)
         self.train = self.split.where(F.col("split") == "train")
         self.test = self.split.where(F.col("split") == "test")
         self.layout: FeatureLayout = fit_layout(self.train, presets.NUMERIC_FEATURES, presets.CATEGORICAL_FEATURES)

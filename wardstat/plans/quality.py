@@ -11,6 +11,7 @@ from wardstat import presets
 from wardstat.functions.nulls import normalize_null_tokens as tokens_to_nulls
 from wardstat.operators import checks, profiling
 from wardstat.operators.cleaning import wide_keep_condition
+from wardstat.operators.partitioning import spread
 from wardstat.plans import common
 from wardstat.session import run_dir
 from wardstat.sources.files import write_csv
@@ -19,7 +20,7 @@ TOKENS = presets.PROFILE_NULL_TOKENS
 
 
 def landing_profile(df: DataFrame, approx_rsd: float | None = None) -> DataFrame:
-    prof = profiling.profile(df, tokens=TOKENS, approx_rsd=approx_rsd)
+    prof = profiling.profile(spread(df), tokens=TOKENS, approx_rsd=approx_rsd)
     return profiling.sparsest_first(prof.select(*profiling.PROFILE_COLUMNS))
 
 

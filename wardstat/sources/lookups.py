@@ -17,7 +17,7 @@ def parse_code_lookups(lines: DataFrame, line_no: str = "line_no", line: str = "
 
     Each line loses its trailing carriage return. A line 'X,description' opens domain X; a
     lone comma separates sections. A record's code is the text before the first comma and
-    its description the rest, with CSV quotes removed and edge spaces trimmed; text such as
+    its description the rest, both with CSV quotes removed and edge spaces trimmed; text such as
     NULL stays text.
 
     A record belongs to the nearest header above it, found in one pass over the file in line
@@ -30,7 +30,7 @@ def parse_code_lookups(lines: DataFrame, line_no: str = "line_no", line: str = "
     above = F.last(domain, ignorenulls=True).over(Window.orderBy("n"))
     owned = df.withColumn("domain", above).where(
         ~is_header & (F.trim(F.col("t")) != ",") & (F.trim(F.col("t")) != "") & F.col("domain").isNotNull())
-    code = F.trim(F.substring_index(F.col("t"), ",", 1))
+    code = F.trim(F.regexp_replace(F.substring_index(F.col("t"), ",", 1), '^ *"([^"]*)" *$', "$1"))
     rest = F.trim(F.regexp_extract(F.col("t"), "^[^,]*,(.*)$", 1))
     inner = F.regexp_replace(F.regexp_extract(rest, '^"(.*)"$', 1), '""', '"')
     description = F.trim(F.when(rest.rlike('^".*"$'), inner).otherwise(rest))
