@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 import pytest
 from corpora import by_id, frame, odd_rows, passage
@@ -14,12 +15,19 @@ def with_texts(texts):
     return odd_rows() + [(1000 + i, x, "en", "a", None) for i, x in enumerate(texts)]
 
 
+GNU_NOTICE = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published "
+              "by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+
+
 def test_license_phrases_and_templates(spark):
     rng = random.Random(1)
     rows = with_texts(["CC-BY-NC cc by nc", "under the MIT license", "Under the\nMIT License. " * 3 + passage(rng, 300) + " Apache License, Version 2",
                        "Apache License, Version 20", "xunder the mit license", "Apachë license version 2",
                        passage(rng, 500) + " This work is licensed under the GNU General Public License, version 3. " + passage(rng, 70),
-                       "license the under general gnu public licensed version"])
+                       "license the under general gnu public licensed version",
+                       "Licensed under CC BY-NC 4.0", "licensed under CC BY-SA 4.0.", "This is licensed under CC BY 4.0", GNU_NOTICE.format("", "3"), GNU_NOTICE.format("", "2"),
+                       GNU_NOTICE.format("Lesser ", "2.1"), GNU_NOTICE.format("Affero ", "3").replace("any later", "a later"),
+                       "Licensed under the GNU Lesser General Public License, version 3", "4 0 by the way cc under the table licensed nothing"])
     got = by_id(licenses.scan_licenses(frame(spark, rows, clashing=True)))
     for i, text, *_ in rows:
         words = re.findall(licenses.TOKEN, re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -32,10 +40,14 @@ def test_license_phrases_and_templates(spark):
         expected = {x for _, x in places}
         for start in range(0, len(words), licenses.BLOCK // 2):
             block = set(words[start:start + licenses.BLOCK])
-            expected |= {label for t, label in licenses.TEMPLATES.items()
-                         if len(block & set(t.split())) >= licenses.CONTAINMENT * len(set(t.split()))}
+            joined = f" {' '.join(words[start:start + licenses.BLOCK])} "
+            for label, template, fixed in licenses.TEMPLATES:
+                own = template.split()
+                pairs = [f" {a} {b} " in joined for a, b in zip(own, own[1:])]
+                if len(block & set(own)) >= 0.9 * len(set(own)) and sum(pairs) >= 0.9 * len(pairs) and all(f" {x} " in joined for x in fixed):
+                    expected.add(label)
         assert r["labels"] == ",".join(sorted(expected)) and 0 <= r["score"] <= 1
-    assert got[1006]["labels"] == "gpl-3"
+    assert [got[i]["labels"] for i in range(1006, 1017)] == ["gpl-3", "", "cc-by-nc", "cc-by-sa", "cc-by", "gpl-3", "gpl-2", "lgpl", "agpl", "lgpl", ""]
 
 
 def test_secret_spans(spark):
@@ -75,6 +87,24 @@ def test_quality_counts_and_verdicts(spark):
         assert (got[i]["n_words"], got[i]["word_chars"], got[i]["n_dup_lines"]) == (len(words), sum(map(len, words)), len(lines) - len(set(lines)))
         assert got[i]["n_symbols"] == len(re.findall(r"[#*$%&|<>]", text))
     assert [got[1000 + i]["kept"] for i in range(11)] == [True] * 5 + [False] * 6
+    backwards = by_id(quality.judge(frame(spark, rows), list(quality.RULES)[::-1]))
+    assert {i: r["kept"] for i, r in got.items()} == {i: r["kept"] for i, r in backwards.items()}
+
+
+def test_quality_rules_run_by_rejections_per_second(spark, monkeypatch):
+    slow = lambda text, n: time.sleep(0.002) or "#" in text
+    monkeypatch.setattr(quality, "RULES", {"never": lambda text, n: False, "slow": slow, "fast": lambda text, n: "#" in text})
+    rng = random.Random(6)
+    assert quality.cascade([passage(rng, 60) + " #" for _ in range(20)])[:2] == ["fast", "slow"]
+    texts = frame(spark, [(i, passage(rng, 60) * (1 + 500 * (i == 0)), "en", "a", None) for i in range(30)])
+    monkeypatch.undo()
+    assert sorted(quality.measured_order(texts, 10)) == sorted(quality.RULES)
+
+
+def test_ids_stay_exact_beside_missing_ones(spark):
+    ids = [2 ** 60 + 1, None, 2 ** 60 + 3]
+    docs = frame(spark, [(i, "some text", "en", "a", None) for i in ids])
+    assert {r["doc_id"] for r in quality.judge(docs).collect()} == set(ids)
 
 
 def test_toxicity_is_learned_and_held_out_texts_are_recognised(spark):

@@ -7,6 +7,7 @@ from base64 import b32encode
 from collections import defaultdict
 from hashlib import sha1
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from corpora import frame, odd_rows
@@ -60,8 +61,9 @@ def best_fit_one_by_one(lengths, capacity):
 
 def test_packing_round_trip(spark):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    rows = odd_rows() + [(900, "end <|endoftext|> of\r\n\r\n  text  it's 123 ", "en", "a", None)]
-    pieces = spark.createDataFrame(packing.token_pieces(frame(spark, rows), tokenizer, 256, with_ids=True).collect(), packing.PIECES + ", ids binary")
+    rows = odd_rows() + [(901, "long" + " " * 1_000_000 + "run", "en", "a", None), (2 ** 60 + 1, "x", "en", "a", None), (900, "end <|endoftext|> of\r\n\r\n  text  it's 123 ", "en", "a", None)]
+    pieces = packing.token_pieces(frame(spark, rows, clashing=True), tokenizer, 256, with_ids=True)
+    pieces = spark.createDataFrame(pieces.collect(), pieces.schema)
     packed = packing.packed(pieces, 256).toPandas()
     assert len(packed) == pieces.count()
     for _, group in packed.sort_values("offset").groupby("sequence_id"):
@@ -112,6 +114,35 @@ def test_archives_round_trip(spark):
         assert r["payload"] is None if r["refers_to"] is not None else bytes(r["payload"]) == payload
 
 
+def test_archives_keep_large_ids_and_notice_damage(spark):
+    ids = [2 ** 60 + 1, 2 ** 60 + 3, None]
+    folder = run_dir(spark, "archives")
+    os.makedirs(folder)
+    pages = spark.createDataFrame([(i, None, "<p>same</p>") for i in ids], "page_id long, url string, html string")
+    got = warc.read_archives(warc.write_archives(pages, folder), folder).collect()
+    assert {(r["page_id"], r["refers_to"]) for r in got} == {(ids[0], ids[1]), (ids[1], None), (None, ids[1])}
+    with pytest.raises(ValueError, match="damaged payload of page 5"):
+        warc.parse(warc.record("5", None, b"<p>text</p>", None).replace(b"text", b"next"))
+
+
+def test_pipeline_on_odd_rows(spark, tmp_path):
+    """All stages in a row; the packed ids decode to whole documents, repeats told apart."""
+    rows = odd_rows() + [(700, "long" + " " * 200_000 + "run", "en", "a", None), (2 ** 60 + 1, "large id", "en", "a", None)]
+    labels = spark.createDataFrame([(0, 0, 0)], "doc_id long, quality int, toxic int")
+    for name, docs in (("some", rows), ("none", [])):
+        frame(spark, docs).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        labels.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").collect() == []
+    packed = corpus_pipeline.run(spark, f"{tmp_path}/some").toPandas()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = {i: text or "" for i, text, *_ in rows}
+    assert not packed.duplicated(["copy_id", "piece"]).any() and packed["doc_id"].nunique() > 30
+    for _, pieces in packed.sort_values("piece").groupby("copy_id"):
+        ids = np.frombuffer(b"".join(pieces["ids"]), "<u4")
+        assert ids[-1] == 0 and pieces["doc_id"].nunique() == 1
+        assert ids[:-1].tolist() == tokenizer.encode(texts[pieces["doc_id"].iloc[0]], add_special_tokens=False).ids
+
+
 def test_empty_tables(spark):
     docs = frame(spark, [])
     assert mixing.taken_words(docs).collect() == [] and mixing.mixed_documents(docs).collect() == []

@@ -6,11 +6,14 @@ put in one global order, rarest first. A block and a template that share enough
 share one among their first few, so only blocks with such a token are paired with the template
 (prefix filter), and only if they are large enough (length filter) and enough tokens follow the
 shared one on both sides (positional filter). What is left is counted in full. No pair is missed.
+Scattered words are no notice: the template's neighbouring words must be neighbours in the block
+too, and the phrases that tell similar licenses apart must stand there as they are.
 """
 
 from __future__ import annotations
 
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -20,27 +23,43 @@ from wardstat.llm.common import ascii_lower, read_documents, stored, text_of
 TOKEN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases that name a license wherever their words stand one after the other.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-#: Opening words of license notices and their labels.
-TEMPLATES = {
-    "released under the mit license": "mit",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files": "mit",
-    "licensed under the apache license version 2 0": "apache-2",
-    "you may not use this file except in compliance with the license": "apache-2",
-    "licensed under the gnu general public license version 3": "gpl-3",
-    "licensed under the gnu general public license version 2": "gpl-2",
-    "licensed under the gnu lesser general public license": "lgpl",
-    "licensed under the gnu affero general public license": "agpl",
-    "subject to the terms of the mozilla public license v 2 0": "mpl-2",
-    "redistribution and use in source and binary forms with or without modification are permitted provided that": "bsd",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "licensed under cc by sa 4 0": "cc-by-sa",
-    "licensed under cc by 4 0": "cc-by",
-    "licensed under a creative commons attribution 4 0 international license": "cc-by",
-}
-#: Share of a template's words that a block must contain.
+
+
+class Template(NamedTuple):
+    """A license notice. ``fixed`` phrases tell it from notices of similar licenses."""
+
+    label: str
+    words: str
+    fixed: tuple[str, ...] = ()
+
+
+GNU = ("redistribute it and or modify it under the terms of the gnu {} as published by the free software foundation "
+       "either version {} of the license or at your option any later version")
+GNU_LICENSES = [("gpl-3", "general public license", "3"), ("gpl-2", "general public license", "2"), ("lgpl", "lesser general public license", "3"),
+                ("lgpl", "lesser general public license", "2 1"), ("agpl", "affero general public license", "3")]
+CREATIVE_COMMONS = {"by": "attribution", "by nc": "attribution noncommercial", "by sa": "attribution sharealike", "by nd": "attribution noderivatives",
+                    "by nc sa": "attribution noncommercial sharealike", "by nc nd": "attribution noncommercial noderivatives"}
+TEMPLATES = [
+    Template("mit", "released under the mit license"),
+    Template("mit", "licensed under the mit license"),
+    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation "
+                    "files the software to deal in the software without restriction including without limitation the rights to use copy modify "
+                    "merge publish distribute sublicense and or sell copies of the software"),
+    Template("apache-2", "licensed under the apache license version 2 0"),
+    Template("apache-2", "you may not use this file except in compliance with the license", ("compliance with the license",)),
+    Template("mpl-2", "subject to the terms of the mozilla public license v 2 0", ("mozilla public license v 2",)),
+    Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following "
+                    "conditions are met"),
+    *[Template(label, GNU.format(name, version), (f"gnu {name} as published", f"either version {version}")) for label, name, version in GNU_LICENSES],
+    *[Template(label, f"licensed under the gnu {name} version {version}", (f"the gnu {name} version {version}",)) for label, name, version in GNU_LICENSES],
+    *[Template(f"cc-{short.replace(' ', '-')}", f"licensed under cc {short} 4 0") for short in CREATIVE_COMMONS],
+    *[Template(f"cc-{short.replace(' ', '-')}", f"licensed under a creative commons {name} 4 0 international license", (f"commons {name} 4 0",))
+      for short, name in CREATIVE_COMMONS.items()],
+]
+#: Share of a template's words, and of its pairs of neighbouring words, that a block must contain.
 CONTAINMENT = 0.9
 #: Words in a block, twice the longest template; every second half overlaps the next block.
-BLOCK = 2 * max(len(x.split()) for x in TEMPLATES)
+BLOCK = 2 * max(len(x.words.split()) for x in TEMPLATES)
 
 
 def _words_in(part: Column) -> Column:
@@ -64,7 +83,7 @@ def _read_texts(docs: DataFrame) -> DataFrame:
 
     A text that has too few words of every template has no matching block and leaves its words behind.
     """
-    names = sorted({word for template in TEMPLATES for word in template.split()})
+    names = sorted({word for template in TEMPLATES for word in template.words.split()})
     tokens = F.array(*map(F.lit, names))
     rows = docs.select(docs["doc_id"].alias("doc_id"), F.regexp_extract_all(
         ascii_lower(text_of(docs)), F.lit(TOKEN), F.lit(0)).alias("words"))
@@ -74,7 +93,7 @@ def _read_texts(docs: DataFrame) -> DataFrame:
         F.lit(" "), F.array_join("words", " "), F.lit(" "))).alias("joined"))
     possible = F.lit(False)
     for template in TEMPLATES:
-        own = set(template.split())
+        own = set(template.words.split())
         possible |= F.size(F.array_intersect("tokens", F.array(*map(F.lit, own)))) >= ceil(CONTAINMENT * len(own))
     return stored(rows.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", F.size("words").cast("long").alias("n_words"), "tokens",
@@ -83,35 +102,48 @@ def _read_texts(docs: DataFrame) -> DataFrame:
 
 
 def _templates(spark: SparkSession, rank: dict[str, int]) -> DataFrame:
-    """(token, place, needed, size, label, template): the prefix tokens of each template."""
+    """(token, place, needed, size, template): the prefix tokens of each template, which is given by its number."""
     entries = []
-    for template, label in TEMPLATES.items():
-        own = sorted(set(template.split()), key=rank.get)
+    for number, template in enumerate(TEMPLATES):
+        own = sorted(set(template.words.split()), key=rank.get)
         needed = ceil(CONTAINMENT * len(own))
-        for place, token in enumerate(own[:len(own) - needed + 1]):
-            entries.append(F.struct(F.lit(token).alias("token"), F.lit(place).alias("place"), F.lit(needed).alias("needed"),
-                                    F.lit(len(own)).alias("size"), F.lit(label).alias("label"),
-                                    F.array(*map(F.lit, own)).alias("template")))
-    return spark.range(1).select(F.inline(F.array(*entries)))
+        entries += [(token, place, needed, len(own), number, own) for place, token in enumerate(own[:len(own) - needed + 1])]
+    return spark.createDataFrame(entries, "token string, place int, needed int, size int, template int, own array<string>")
+
+
+def _wordings(spark: SparkSession) -> DataFrame:
+    """(template, label, pairs, fixed): neighbouring words and fixed phrases of each template, set in blanks."""
+    rows = []
+    for number, (label, text, fixed) in enumerate(TEMPLATES):
+        words = text.split()
+        rows.append((number, label, [f" {a} {b} " for a, b in zip(words, words[1:], strict=False)], [f" {x} " for x in fixed]))
+    return spark.createDataFrame(rows, "template int, label string, pairs array<string>, fixed array<string>")
 
 
 def matching_blocks(read: DataFrame) -> DataFrame:
-    """(row, start, label, score): every block that contains enough of a template, score being the share."""
+    """(row, start, label, score): every block that contains enough of a template, score being the share of its words."""
     counts = {r["token"]: r["count"] for r in read.select(F.explode("tokens").alias("token")).groupBy("token").count().collect()}
-    names = {word for template in TEMPLATES for word in template.split()}
+    names = {word for template in TEMPLATES for word in template.words.split()}
     order = sorted(names, key=lambda x: (counts.get(x, 0), x))  # one entry per template word
     rank = {x: i for i, x in enumerate(order)}
 
-    blocks = read.where("words is not null").select("row", "words", F.explode(
+    texts = read.where("words is not null").select("row", "words")
+    blocks = texts.select("row", "words", F.explode(
         F.expr(f"sequence(0, greatest(size(words) - 1, 0), {BLOCK // 2})")).alias("start"))
     blocks = blocks.select("row", "start", F.array_intersect(F.array(*map(F.lit, order)), F.slice(
         "words", F.col("start") + 1, BLOCK)).alias("block"))  # in the global order
     shared = blocks.select("*", F.posexplode("block").alias("at", "token")).join(
         F.broadcast(_templates(read.sparkSession, rank)), "token")
     enough = shared.where("size(block) >= needed").where("least(size(block) - at, size - place) >= needed")
-    counted = enough.dropDuplicates(["row", "start", "template"]).withColumn(
-        "common", F.size(F.array_intersect("block", "template")))
-    return counted.where("common >= needed").select("row", "start", "label", (F.col("common") / F.col("size")).alias("score"))
+    counted = enough.withColumn("common", F.size(F.array_intersect("block", "own"))).where("common >= needed").select(
+        "row", "start", "template", (F.col("common") / F.col("size")).alias("score")).distinct()
+
+    text = F.concat(F.lit(" "), F.array_join(F.slice("words", F.col("start") + 1, BLOCK), " "), F.lit(" "))
+    inside = lambda phrase: F.contains(F.col("text"), phrase)
+    worded = counted.join(texts, "row").select("row", "start", "template", "score", text.alias("text")).join(
+        F.broadcast(_wordings(read.sparkSession)), "template")
+    return worded.where(F.forall("fixed", inside)).where(
+        F.size(F.filter("pairs", inside)) >= F.ceil(F.size("pairs") * F.lit(CONTAINMENT))).select("row", "start", "label", "score")
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

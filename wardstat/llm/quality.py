@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 import time
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -19,8 +19,8 @@ from wardstat.llm.common import read_documents, text_of
 
 SYMBOLS = "#*$%&|<>"
 BLANK = " \t\n\v\f\r"
-#: Texts on which the rules are timed.
-SAMPLE = 500
+#: Texts on which the rules are timed, and their largest size in bytes.
+SAMPLE, LONGEST = 500, 65_536
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -63,41 +63,52 @@ RULES: dict[str, Callable[[str, dict[str, int]], bool]] = {
 }
 
 
-def cascade(texts: list[str]) -> list[str]:
-    """The names of the rules, by rejections per second on the sample, most first."""
-    sample = [(x, n) for x in texts if not fails_base(n := text_counts(x))]
-    worth = {}
-    for name, rejects in RULES.items():
-        began = time.perf_counter()
-        rejected = sum(rejects(*x) for x in sample)
-        worth[name] = (rejected + 0.01) / (time.perf_counter() - began + 1e-9)
-    return sorted(worth, key=worth.get, reverse=True)
+def cascade(texts: Iterable[str]) -> list[str]:
+    """The names of the rules, by rejections per second on ``texts``, most first."""
+    seconds, rejected = dict.fromkeys(RULES, 1e-9), dict.fromkeys(RULES, 0.01)
+    for text in texts:
+        n = text_counts(text)
+        for name, rejects in RULES.items() if not fails_base(n) else ():
+            began = time.perf_counter()
+            rejected[name] += rejects(text, n)
+            seconds[name] += time.perf_counter() - began
+    return sorted(RULES, key=lambda name: rejected[name] / seconds[name], reverse=True)
 
 
-def judge(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def measured_order(texts: DataFrame, sample: int = SAMPLE) -> list[str]:
+    """The cascade for ``text``, measured in one task on the SAMPLE texts with the smallest hashes.
+
+    Texts over LONGEST bytes are left out of the measurement, so a sample is 32 MB at most.
+    """
+    def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield pd.DataFrame({"rule": cascade(text for batch in batches for text in batch["text"])})
+
+    picked = texts.where(F.octet_length("text") <= LONGEST).select("text").orderBy(F.xxhash64("text")).limit(sample)
+    return [row["rule"] for row in picked.repartition(1).mapInPandas(measured, "rule string").collect()] or list(RULES)
+
+
+def judge(docs: DataFrame, order: list[str] | None = None) -> DataFrame:
     """One row per document: doc_id, its counts, base_failed, kept and the rule that rejected it.
 
     A null text has no words and fails. ``rejected_by`` is null for kept texts and for those that
-    fail the base; where several rules reject a text it is the one that ran first.
+    fail the base; where several rules reject a text it is the one that ran first. The rules run in
+    the given ``order``, or in one measured on a sample.
     """
     texts = docs.select(docs["doc_id"].alias("doc_id"), text_of(docs).alias("text"))
-    order = cascade([row["text"] for row in texts.select(F.col("text")).limit(sample).toLocalIterator()])
+    order = order or measured_order(texts)
 
-    def judged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf(", ".join(f"{c} long" for c in COUNTS) + ", base_failed boolean, kept boolean, rejected_by string")
+    def judged(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for text in batch["text"]:
+            for text in batch:
                 n = text_counts(text)
                 failed = fails_base(n)
                 by = None if failed else next((name for name in order if RULES[name](text, n)), None)
                 rows.append((*n.values(), failed, not failed and by is None, by))
-            out = pd.DataFrame(rows, columns=[*COUNTS, "base_failed", "kept", "rejected_by"])
-            out.insert(0, "doc_id", batch["doc_id"].to_numpy())
-            yield out.astype({"rejected_by": object})
+            yield pd.DataFrame(rows, columns=[*COUNTS, "base_failed", "kept", "rejected_by"]).astype({"rejected_by": object})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return texts.mapInPandas(judged, f"doc_id {kind}, " + ", ".join(f"{c} long" for c in COUNTS)
-                             + ", base_failed boolean, kept boolean, rejected_by string")
+    return texts.select("doc_id", judged("text").alias("found")).select("doc_id", "found.*")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

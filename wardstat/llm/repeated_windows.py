@@ -217,11 +217,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             out = []
             for doc, text, *spans in zip(batch["doc"], batch["text"], batch["spans"], batch["more"], strict=True):
                 spans = np.concatenate([np.empty(0, np.int64), *(x[x & 1 == 0] for x in spans if x is not None)])
-                out.append((None if doc == LAST_ID else doc, len(text), *(_without(text, spans) if len(spans) else (0, 0, text))))
-            yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]).astype({"doc_id": "Int64"})
+                out.append((doc, len(text), *(_without(text, spans) if len(spans) else (0, 0, text))))
+            yield pd.DataFrame(out, columns=["doc", "n_bytes", "n_removed", "n_spans", "kept"])
 
     return joined.join(more, "doc", "left").mapInPandas(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+        cut, "doc long, n_bytes long, n_removed long, n_spans long, kept binary").select(
+        F.expr(f"nullif(doc, {LAST_ID})").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,10 +30,11 @@ DICTIONARY_FRAME = 0x184D2A5D
 SAMPLE_BYTES, DICTIONARY_BYTES, ARCHIVE_BYTES = 2_000_000, 65_536, 256_000_000
 CRLF = b"\r\n"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
-READ = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, payload binary"
+#: What is read back from a record; ids are text here, as pandas rounds large ones in a column with nulls.
+READ = "page_id string, payload_bytes long, payload_digest string, record_type string, refers_to string, url string, payload binary"
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, response_id: int | None) -> bytes:
+def record(page_id: str | None, url: str | None, payload: bytes, response_id: str | None) -> bytes:
     """One WARC record: a response, or a revisit of ``response_id`` if that is given."""
     block = HTTP_HEAD + (b"" if response_id is not None else payload)
     head = {"WARC-Type": "response" if response_id is None else "revisit",
@@ -52,16 +53,18 @@ def record(page_id: int | None, url: str | None, payload: bytes, response_id: in
 
 
 def parse(data: bytes) -> tuple:
-    """The fields of READ from one record."""
+    """The fields of READ from one record; a response whose payload isn't the one announced is an error."""
     head, _, rest = data.partition(CRLF + CRLF)
     fields = dict(line.split(b": ", 1) for line in head.split(CRLF)[1:])
-    number = lambda name: int(x) if (x := fields.get(name, b"").removeprefix(b"<urn:page:").removesuffix(b">")) else None
+    page = lambda name: fields.get(name, b"").removeprefix(b"<urn:page:").removesuffix(b">").decode() or None
     block = rest[:int(fields[b"Content-Length"])]
     kind = fields[b"WARC-Type"].decode()
     payload = block.partition(CRLF + CRLF)[2] if kind == "response" else None
+    size, digest = int(fields[b"X-Payload-Length"]), fields[b"WARC-Payload-Digest"].decode().removeprefix("sha1:")
+    if payload is not None and (len(payload), b32encode(sha1(payload).digest()).decode()) != (size, digest):
+        raise ValueError(f"damaged payload of page {page(b'WARC-Record-ID')}")
     url = fields.get(b"WARC-Target-URI")
-    return (number(b"WARC-Record-ID"), int(fields[b"X-Payload-Length"]), fields[b"WARC-Payload-Digest"].decode().removeprefix("sha1:"),
-            kind, number(b"WARC-Refers-To"), url.decode() if url is not None else None, payload)
+    return (page(b"WARC-Record-ID"), size, digest, kind, page(b"WARC-Refers-To"), url.decode() if url is not None else None, payload)
 
 
 def build_dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict:
@@ -131,12 +134,11 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     responses = rows.groupBy("digest").agg(F.max("page_id").alias("response_id"), F.count("*").alias("copies")).where(
         "copies > 1 and response_id is not null")
     rows = rows.join(dealt_anew(responses), "digest", "left").select(
-        "page_id", "url", "payload", F.when(~F.col("page_id").eqNullSafe(F.col("response_id")), F.col("response_id")).alias("response_id"))
+        F.col("page_id").cast("string"), "url", "payload",
+        F.when(~F.col("page_id").eqNullSafe(F.col("response_id")), F.col("response_id")).cast("string").alias("response_id"))
 
     def written(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number = lambda x: None if pd.isna(x) else int(x)
-        records = (record(number(r.page_id), r.url, r.payload, number(r.response_id))
-                   for batch in batches for r in batch.astype({"page_id": "Int64", "response_id": "Int64"}).itertuples())
+        records = (record(r.page_id, r.url, r.payload, r.response_id) for batch in batches for r in batch.itertuples())
         store, root = fs.FileSystem.from_uri(folder)
         for first in records:
             path = f"{root}/{uuid.uuid4().hex}.warc.zst"
@@ -148,7 +150,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
 
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """The records of the listed archives with the columns of READ; revisits have no payload."""
+    """The records of the listed archives with the columns of READ, ids as long; revisits have no payload."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, _ = fs.FileSystem.from_uri(folder)
         names = [x.split()[0] for x in READ.split(", ")]
@@ -159,13 +161,14 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                     rows.append(parse(data))
                     size += len(data)
                     if size > 16_000_000:
-                        yield pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
+                        yield pd.DataFrame(rows, columns=names)
                         rows, size = [], 0
                 if rows:
-                    yield pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
+                    yield pd.DataFrame(rows, columns=names)
 
     # The list is short, its archives are not: one task each. Ranges of paths, unlike hashes, don't collide.
-    return archives.repartitionByRange(max(archives.count(), 1), "path").mapInPandas(read, READ)
+    return archives.repartitionByRange(max(archives.count(), 1), "path").mapInPandas(read, READ).withColumns(
+        {name: F.col(name).cast("long") for name in ("page_id", "refers_to")})
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
