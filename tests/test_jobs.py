@@ -240,25 +240,24 @@ def test_csv_inferred_scan_types(spark, small):
     assert df.where(F.col("weight") == "?").count() > 0
 
 
-def test_stream_rates_snapshot_per_epoch(spark, odd):
-    # Landing files built from the odd fixture, two per trigger, so several snapshots are published.
-    from wardstat.plans.streams import rates_of_current
-    from wardstat.streaming import ingest
+def test_stream_rates_follow_every_epoch(spark, odd):
+    """After each micro-batch the rates equal those of a batch run over what has arrived, also after a restart."""
+    from wardstat.operators.cleaning import clean_narrow
+    from wardstat.operators.rates import outcome_rate
+    from wardstat.streaming import ingest, running_rates
 
-    src = tempfile.mkdtemp(prefix="landing-rates-")
+    src, root = tempfile.mkdtemp(prefix="landing-rates-"), tempfile.mkdtemp(prefix="stream-rates-")
     table = pq.read_table(os.path.join(odd, "encounter_extract.parquet"))
     batches = sorted(set(table.column("load_batch").to_pylist()))
-    for i in range(4):
-        keep = set(batches[i::4])
-        pq.write_table(table.filter([b in keep for b in table.column("load_batch").to_pylist()]),
-                       os.path.join(src, f"part-{i}.parquet"))
-    root = tempfile.mkdtemp(prefix="stream-rates-")
-    ingest.start_current_versions(spark, ingest.read_extract_stream(spark, src, 1), root,
-                                  snapshot=rates_of_current).awaitTermination()
-    assert len(glob.glob(os.path.join(root, "snapshots", "epoch-*"))) == 4
-    got = ingest.read_snapshot(spark, root)
-    want = rates_of_current(latest_versions(keyed_versions(read_extract(spark, odd))))
-    assert _same(got.select(*want.columns), want)
+    for epoch in range(3):  # re-sent versions and their originals arrive in any order
+        keep = set(batches[epoch::3])
+        pq.write_table(table.filter([b in keep for b in table.column("load_batch").to_pylist()]), os.path.join(src, f"part-{epoch}.parquet"))
+        running_rates.start_running_rates(ingest.read_extract_stream(spark, src, 1), root).awaitTermination()
+        arrived = spark.read.parquet(src)
+        staged = staged_current(latest_versions(keyed_versions(arrived))).drop("load_batch", "loaded_at")
+        want = outcome_rate(clean_narrow(staged), "readmitted_flag_binary", ["primary_diagnosis_group"])
+        assert _same(running_rates.read_totals(spark, root).select(*want.columns), want)
+        assert len(glob.glob(os.path.join(root, "totals", "epoch-*"))) == epoch + 1
 
 
 def test_profile_report_written_as_one_headed_csv(spark, small):

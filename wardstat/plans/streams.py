@@ -9,13 +9,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat import presets
-from wardstat.operators import rates
-from wardstat.operators.cleaning import clean_narrow
 from wardstat.operators.upsert import quarantined_current, staged_current
 from wardstat.session import run_dir
 from wardstat.sources.tables import table_path
-from wardstat.streaming import ingest
+from wardstat.streaming import ingest, running_rates
 
 
 def stage_from_stream(spark: SparkSession, source_path: str, root: str) -> DataFrame:
@@ -33,19 +30,13 @@ def stream_stage_encounters(spark: SparkSession, data_dir: str, state_dir: str |
     return stage_from_stream(spark, table_path(data_dir, "encounter_extract"), state_dir or run_dir(spark, "stream-stage"))
 
 
-def rates_of_current(current_versions: DataFrame) -> DataFrame:
-    """Readmission rate per diagnosis group over current encounter versions."""
-    staged = staged_current(current_versions).drop(presets.BATCH_COLUMN, presets.LOADED_AT_COLUMN)
-    return rates.outcome_rate(clean_narrow(staged), presets.LABEL_COLUMN, ["primary_diagnosis_group"])
-
-
 def stream_rate_by_diagnosis(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Readmission rate per diagnosis group, republished after every micro-batch over the
-    current version of each encounter; returns the newest snapshot, highest rate first."""
+    """Readmission rate per diagnosis group over the current version of each encounter, kept up to date
+    with every micro-batch; returns the newest rates, highest first."""
     root = state_dir or run_dir(spark, "stream-rates")
     source = ingest.read_extract_stream(spark, table_path(data_dir, "encounter_extract"))
-    ingest.start_current_versions(spark, source, root, snapshot=rates_of_current).awaitTermination()
-    return ingest.read_snapshot(spark, root).orderBy(
+    running_rates.start_running_rates(source, root).awaitTermination()
+    return running_rates.read_totals(spark, root).orderBy(
         F.col("readmission_rate").desc_nulls_last(), F.col("primary_diagnosis_group"))
 
 

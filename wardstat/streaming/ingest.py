@@ -2,8 +2,8 @@
 
 Progress and operator state live in the query's checkpoint folder, so a stopped query
 restarts where it left off. Sinks are append-only logs of per-epoch folders: a replayed
-epoch writes an identical copy, and every reader collapses copies (latest version per key,
-or last snapshot per group), so replays neither lose nor double-count rows.
+epoch writes an identical copy, and every reader collapses copies (latest version per key),
+so replays neither lose nor double-count rows.
 """
 
 from __future__ import annotations
@@ -49,58 +49,35 @@ def read_extract_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def _epoch_folder(base: str, epoch_id: int) -> str:
+def epoch_folder(base: str, epoch_id: int) -> str:
     return os.path.join(base, f"epoch-{epoch_id:012d}-{uuid.uuid4().hex[:8]}")
 
 
-def _epoch_writer(log_dir: str, after=None):
-    """foreachBatch sink: append the epoch's rows to the log, then run ``after(spark,
-    epoch_id)`` (used to publish snapshots derived from the log)."""
+def _epoch_writer(log_dir: str):
+    """foreachBatch sink: append the epoch's rows to the log."""
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn(EPOCH, F.lit(epoch_id).cast("long")).write.parquet(_epoch_folder(log_dir, epoch_id))
-        if after is not None:
-            after(batch.sparkSession, epoch_id)
+        batch.withColumn(EPOCH, F.lit(epoch_id).cast("long")).write.parquet(epoch_folder(log_dir, epoch_id))
     return write
 
 
-def _run(query_df: DataFrame, log_dir: str, checkpoint: str, mode: str, once: bool, after=None):
+def _run(query_df: DataFrame, log_dir: str, checkpoint: str, mode: str, once: bool):
     use_rocksdb_state(query_df.sparkSession)
     writer = (query_df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-              .foreachBatch(_epoch_writer(log_dir, after)))
+              .foreachBatch(_epoch_writer(log_dir)))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def start_current_versions(spark: SparkSession, source: DataFrame, root: str, once: bool = True,
-                           snapshot=None):
+def start_current_versions(spark: SparkSession, source: DataFrame, root: str, once: bool = True):
     """Keep the current version of every keyed encounter as rows arrive.
 
     A streaming ``max_by`` aggregate holds one row per encounter in the state store; in
     update mode each epoch emits the encounters it touched with their current version.
     A late or older version never wins over a newer one.
-
-    ``snapshot(current_versions)``, when given, derives a report from the current versions
-    after every epoch; it is written under ``root/snapshots`` and :func:`read_snapshot`
-    returns the newest one, so the report stays current while the stream runs.
     """
     k = parse_integer(F.col(presets.KEY_COLUMN), "long")
     keyed = source.where(k.isNotNull()).select(k.alias(VERSION_KEY), *STATE_COLUMNS)
-    after = None
-    if snapshot is not None:
-        def after(session: SparkSession, epoch_id: int) -> None:
-            report = snapshot(read_current_versions(session, root))
-            report.withColumn(EPOCH, F.lit(epoch_id).cast("long")).write.parquet(
-                _epoch_folder(os.path.join(root, "snapshots"), epoch_id))
-    return _run(latest_versions(keyed), os.path.join(root, "log"), os.path.join(root, "checkpoint"),
-                "update", once, after)
-
-
-def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The newest published snapshot (a replayed epoch's copy is identical, so copies of the
-    newest epoch collapse)."""
-    snaps = spark.read.parquet(os.path.join(root, "snapshots", "epoch-*"))
-    newest = snaps.agg(F.max(EPOCH).alias("__e"))
-    return snaps.join(F.broadcast(newest), snaps[EPOCH] == newest["__e"]).drop(EPOCH, "__e").distinct()
+    return _run(latest_versions(keyed), os.path.join(root, "log"), os.path.join(root, "checkpoint"), "update", once)
 
 
 def read_current_versions(spark: SparkSession, root: str) -> DataFrame:
