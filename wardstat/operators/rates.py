@@ -57,6 +57,12 @@ def stacked_rates(df: DataFrame, target: str, dims: Sequence[tuple[str, Column]]
             .withColumnRenamed("d", dim_name).withColumnRenamed("v", value_name))
 
 
+def report_entries(dims: Sequence[tuple[str, Column]]) -> Column:
+    """The (report, group_value) pairs a row counts in: 'overall' and one per dimension."""
+    named = [("overall", F.lit(None)), *dims]
+    return F.array(*[F.struct(F.lit(name).alias("report"), value.cast("string").alias("group_value")) for name, value in named])
+
+
 def rate_report(df: DataFrame, target: str, dims: Sequence[tuple[str, Column]]) -> DataFrame:
     """An 'overall' row plus one row per group of each dimension, from one scan and one
     aggregation: each row is expanded into an overall entry and one entry per dimension.
@@ -64,10 +70,7 @@ def rate_report(df: DataFrame, target: str, dims: Sequence[tuple[str, Column]])
     An empty input still yields the overall row (0, 0, null): the aggregated rows are
     outer-joined onto a one-row frame that names the overall entry.
     """
-    entries = [(F.lit("overall"), F.lit(None).cast("string"))] + [
-        (F.lit(name), value.cast("string")) for name, value in dims]
-    pairs = F.array(*[F.struct(r.alias("report"), v.alias("group_value")) for r, v in entries])
-    exploded = df.select(F.inline(pairs), F.col(target))
+    exploded = df.select(F.inline(report_entries(dims)), F.col(target))
     per_group = exploded.groupBy("report", "group_value").agg(*rate_triple(target))
     spine = df.sparkSession.createDataFrame([("overall", None)], "report string, group_value string")
     cond = (per_group["report"] == spine["report"]) & per_group["group_value"].eqNullSafe(spine["group_value"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat import presets
@@ -23,13 +23,16 @@ def readmission_rate_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFra
     return rates.ranked_rates(common.narrow(spark, data_dir), TARGET, "primary_diagnosis_group")
 
 
+def report_dimensions() -> list[tuple[str, Column]]:
+    """The groupings of the analysis report."""
+    return [("age_group", F.col("age_group")),
+            ("primary_diagnosis_group", F.col("primary_diagnosis_group")),
+            ("emergency_visit_tier", visit_tier("number_emergency_visits"))]
+
+
 def analysis_report(clean: DataFrame) -> DataFrame:
     """Rate overall, per age group, per diagnosis group and per emergency-visit tier."""
-    return rates.rate_report(clean, TARGET, [
-        ("age_group", F.col("age_group")),
-        ("primary_diagnosis_group", F.col("primary_diagnosis_group")),
-        ("emergency_visit_tier", visit_tier("number_emergency_visits")),
-    ])
+    return rates.rate_report(clean, TARGET, report_dimensions())
 
 
 def readmission_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
