@@ -102,7 +102,7 @@ def _fit_forest(p: Prepared):
     return model
 
 
-def _scored(model, rows: DataFrame, name: str) -> DataFrame:
+def score_rows(model, rows: DataFrame, name: str) -> DataFrame:
     """Test rows scored by ``model``: probability of class 1 and the class it implies."""
     prob = F.least(F.greatest(vector_to_array(F.col("probability"))[1], F.lit(0.0)), F.lit(1.0))
     return (model.transform(rows)
@@ -117,7 +117,7 @@ def _auc_value(scored: DataFrame) -> float | None:
 def random_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100-tree forest's test AUC with the split sizes."""
     p = Prepared(spark, data_dir)
-    auc = _auc_value(_scored(_fit_forest(p), p.test, "random_forest"))
+    auc = _auc_value(score_rows(_fit_forest(p), p.test, "random_forest"))
     return spark.createDataFrame([(100, p.n_train, p.n_test, auc)],
                                  "num_trees int, train_rows long, test_rows long, test_auc double")
 
@@ -127,7 +127,7 @@ def boosted_trees_job(spark: SparkSession, data_dir: str) -> DataFrame:
     p = Prepared(spark, data_dir)
     train = p.train_features()
     model = fit(boosted_trees(LABEL), p.layout, train)
-    auc = _auc_value(_scored(model, p.test, "boosted_trees"))
+    auc = _auc_value(score_rows(model, p.test, "boosted_trees"))
     train.unpersist()
     return spark.createDataFrame([(p.n_train, p.n_test, auc)], "train_rows long, test_rows long, test_auc double")
 
@@ -140,7 +140,7 @@ def _both_scored(spark, data_dir, save_to: str | None = None):
             m.save(os.path.join(save_to, name))
     scored = None
     for name, m in models.items():
-        s = _scored(m, p.test, name)
+        s = score_rows(m, p.test, name)
         scored = s if scored is None else scored.unionByName(s)
     return p, scored
 
