@@ -27,13 +27,13 @@ MODELS = ("logistic_regression", "random_forest")
 PARTITION_ROWS = 250_000
 
 
-def training_rows(rows: DataFrame, count: int) -> DataFrame:
+def training_rows(rows: DataFrame, count: int, label: str = LABEL) -> DataFrame:
     """Rows with their feature vector, kept for the optimiser's many passes.
 
     Their partitions and order depend on the keys alone: a forest draws its samples by
     position, so refitting gives the same model on any cluster."""
     partitions = max(8, -(-count // PARTITION_ROWS))
-    return rows.select(KEY, LABEL, "features").repartition(partitions, KEY).sortWithinPartitions(KEY).persist()
+    return rows.select(KEY, label, "features").repartition(partitions, KEY).sortWithinPartitions(KEY).persist()
 
 
 class Prepared:
