@@ -74,8 +74,9 @@ def matched_pairs(rows: DataFrame, caliper: float) -> DataFrame:
     further pair could be added. Rows without a person, side or score stay alone. ``key`` must be unique.
 
     A person takes part with one row at a time. The search goes on with other rows of those still
-    free until nobody has a possible partner, which is checked over all rows. After the first turn
-    people prefer the same buckets, so that two with many rows each don't keep missing one another.
+    free until nobody has a possible partner, which is checked over all rows. Three in four people
+    prefer a row of the rarer side, since that is what the others lack, and every other turn all
+    prefer the same buckets, so that two with many rows each don't keep missing one another.
     """
     work_dir(rows.sparkSession)
     position = F.col("score") / F.lit(caliper) if caliper else F.lit(0.0)
@@ -83,10 +84,12 @@ def matched_pairs(rows: DataFrame, caliper: float) -> DataFrame:
     bucket, found, turn = F.floor("position"), [], 0
     while True:
         free = with_partner(free).checkpoint(eager=True)
-        if found and free.isEmpty():
+        sides = free.agg(F.count_if("treated"), F.count_if(~F.col("treated"))).first()
+        if found and not any(sides):
             break
         chance = F.xxhash64("key", F.lit(turn))
-        preferred = F.struct(F.xxhash64(bucket, F.lit(turn)) if turn else F.lit(0), chance)
+        rare = (F.col("treated") == F.lit(sides[0] < sides[1])) & (F.pmod(F.xxhash64("person", F.lit(turn)), F.lit(4)) > 0)
+        preferred = F.struct(rare, F.xxhash64(bucket, F.lit(turn)) if turn % 2 else F.lit(0), chance)
         waiting = free.groupBy("person").agg(F.max_by(F.struct(*free.columns), preferred).alias("row")).select("row.*")
         even, odd = F.floor(bucket / 2), F.floor((bucket + 1) / 2)
         steps = [(bucket, chance), (even, F.abs(F.col("position") - 2 * even - 1)), (odd, F.abs(F.col("position") - 2 * odd))]
