@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardstat.modeling import metrics
 from wardstat.modeling.features import fit_layout, with_features
-from wardstat.modeling.models import logistic_regression
+from wardstat.modeling.models import logistic_regression, random_forest
 from wardstat.modeling.risk import risk_score
 from wardstat.modeling.split import class_quotas, stratified_split
 
@@ -140,3 +140,7 @@ def test_risk_score_by_hand(spark):
     assert [r["s"] for r in df.select(risk_score().alias("s")).collect()] == [r[-1] for r in rows]
     assert df.limit(1).select(risk_score(base=-900)).first()[0] == 0.02
     assert df.where("number_emergency_visits = 50").select(risk_score(base=300)).first()[0] == 0.95
+
+
+def test_forest_keeps_no_node_ids(spark):
+    assert not random_forest("label").getCacheNodeIds()  # four bytes a row and tree, on disk once memory is full

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardstat import presets
 from wardstat.functions.numbers import half_up_percent
-from wardstat.modeling.features import fit_layout, with_features
+from wardstat.modeling.features import fit_layout
 from wardstat.modeling.models import fit, logistic_regression
 from wardstat.operators.cleaning import clean_narrow
 from wardstat.operators.staging import accepted_rows, assess
@@ -81,9 +81,8 @@ def score_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = mark_newest(clean_narrow(current, keep=[BATCH])).checkpoint(eager=True)
     old, new = rows.where(~F.col("is_new")), rows.where("is_new")
     layout, n_old = fit_layout(old, presets.NUMERIC_FEATURES, presets.CATEGORICAL_FEATURES), old.count()
-    train = training_rows(with_features(old, layout), n_old)
-    model = fit(logistic_regression(n_old, LABEL), layout, train)
-    train.unpersist()
+    with training_rows(old, layout, n_old) as train:
+        model = fit(logistic_regression(n_old, LABEL), layout, train)
     model.save(os.path.join(out, "model"))
     scored = model.transform(new).select("encounter_id", "patient_id", BATCH, vector_to_array("probability")[1].alias("probability"))
     scored.write.parquet(os.path.join(out, "scores"))
