@@ -41,7 +41,7 @@ def extract(spark, tmp_path_factory):
     return root
 
 
-@pytest.mark.parametrize("job", [staging.staging_rejections], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [staging.staging_rejections, staging.age_distribution], ids=lambda job: job.__name__)
 def test_only_keys_are_shuffled(spark, extract, job):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more repeated keys than Spark would broadcast
     try:
