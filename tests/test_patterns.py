@@ -26,6 +26,15 @@ def test_frequent_sets_equal_brute_force(spark):
     assert got == want and ("a", "b", "c") in got
 
 
+def test_growing_sets_are_neither_stored_nor_shuffled_whole(spark, monkeypatch):
+    frame, stored = type(spark.range(0)), []
+    keep = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, *a, **k: stored.append(keep(self, *a, **k)) or stored[-1])
+    rows = [([f"i{n}" for n in range(6) if n != left], left % 2) for left in range(6)] * 2
+    assert frequent_sets(spark.createDataFrame(rows, "i array<string>, y int"), F.col("i"), "y", share=(1, 2)).count() == 35
+    assert [f.count() for f in stored if "rest" in f.columns] == [6]  # the merged rows, and nothing grown from them
+
+
 def test_treatment_combinations(spark, small):
     wide = common.wide(spark, small).toPandas()
     rows = patterns.frequent_treatment_combinations(spark, small).collect()
