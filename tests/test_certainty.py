@@ -3,10 +3,11 @@
 from math import lgamma
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from wardstat.modeling.shrinkage import fit_prior, log_rising, with_expected_rate
-from wardstat.operators.bootstrap import rate_intervals
+from wardstat.operators.bootstrap import _draw_block, rate_intervals
 from wardstat.plans import analysis, certainty, common
 
 
@@ -31,6 +32,19 @@ def test_intervals_match_plain_resampling(spark):
         assert one - 1e-9 <= low <= four + 1e-9 and ninety_six - 1e-9 <= high <= ninety_nine + 1e-9
 
 
+def test_a_block_counts_each_cluster_as_often_as_it_was_drawn():
+    cells = pd.DataFrame({"cluster": [7, 5, 7, 9, 5], "report": list("aabab"), "group_value": ["x", "x", None, "y", "z"],
+                          "total": [3, 1, 2, 4, 1], "positive": [1, 0, 2, 3, 1]})
+    drawn = pd.DataFrame({"draws": [np.array([4, 0, 6], dtype=np.int64).tobytes()]})
+    got = _draw_block(1)((2,), cells, drawn)
+    rng, want = np.random.default_rng([1, 2]), []
+    for sample, number in enumerate((4, 0, 6)):
+        times = dict(zip([5, 7, 9], np.bincount(rng.integers(0, 3, number), minlength=3), strict=True))
+        want += [(r.report, str(r.group_value), sample, times[r.cluster] * r.total, times[r.cluster] * r.positive) for r in cells.itertuples()]
+    want = pd.DataFrame(want).groupby([0, 1, 2]).sum()
+    assert sorted((r.report, str(r.group_value), r.sample, r.total, r.positive) for r in got.itertuples()) == [(*k, *v) for k, v in zip(want.index, want.to_numpy().tolist())]
+
+
 def test_report_keeps_its_rows(spark, small, tmp_path):
     got = certainty.rate_confidence_intervals(spark, small).toPandas()
     plain = analysis.readmission_analysis_report(spark, small).toPandas()

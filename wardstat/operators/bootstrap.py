@@ -27,10 +27,16 @@ def _draw_block(seed: int):
         codes, clusters = pd.factorize(cells["cluster"], sort=True)
         groups = cells.groupby(["report", "group_value"], dropna=False, sort=False)
         group, names = groups.ngroup().to_numpy(), cells[["report", "group_value"]].drop_duplicates()
+        # With each group's cells side by side, in the order of the clusters, a sample is read from front to back
+        # and a group's sums are one product. They are whole numbers far below 2**53, so doubles hold them exactly.
+        order = np.lexsort([codes, group])
+        codes, counts = codes[order], cells[["total", "positive"]].to_numpy(dtype=float)[order]
+        ends = np.cumsum(np.bincount(group, minlength=len(names)))
+        parts = [(slice(a, b), counts[a:b]) for a, b in zip([0, *ends[:-1]], ends)]
         sums = []
         for number in np.frombuffer(drawn["draws"].iloc[0], dtype=np.int64):
-            times = np.bincount(rng.integers(0, len(clusters), number), minlength=len(clusters))[codes]
-            sums.append([np.bincount(group, times * cells[c].to_numpy(), len(names)) for c in ("total", "positive")])
+            times = np.bincount(rng.integers(0, len(clusters), number), minlength=len(clusters)).astype(float)[codes]
+            sums.append(np.array([times[cut] @ part for cut, part in parts]).T)
         total, positive = np.array(sums).transpose(1, 2, 0).astype(np.int64)
         out = names.loc[names.index.repeat(total.shape[1])]
         return out.assign(sample=np.tile(np.arange(total.shape[1]), len(names)), total=total.ravel(), positive=positive.ravel())
