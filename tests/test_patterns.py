@@ -62,6 +62,18 @@ def test_identifying_sets_equal_brute_force(spark):
     assert got == want and got
 
 
+def test_identifying_sets_settle_others_uncounted(spark, monkeypatch):
+    frame, counted = type(spark.range(0)), []
+    group = frame.groupingSets
+    monkeypatch.setattr(frame, "groupingSets", lambda self, sets, *c: counted.append((self.count(), len(sets))) or group(self, sets, *c))
+    columns = "abcdef"
+    # Every combination of values belongs to two people, so no set of columns singles anyone out.
+    people = [(f"p{i}", *[str(i // 2 >> b & 1) for b in range(6)]) for i in range(128)]
+    made = spark.createDataFrame(people, "p string, " + ", ".join(f"{c} string" for c in columns))
+    assert identifying_sets(made, "p", columns).isEmpty()
+    assert counted == [(64, 1)]  # people with equal values are merged, and one set settles all others
+
+
 def test_identifying_columns_of_the_extract(spark, small):
     found = [set(r["columns"]) for r in patterns.identifying_column_sets(spark, small).collect()]
     assert found and not any(a < b for a in found for b in found)
