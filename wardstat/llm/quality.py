@@ -64,15 +64,15 @@ RULES: dict[str, Callable[[str, dict[str, int]], bool]] = {
 
 
 def cascade(texts: Iterable[str]) -> list[str]:
-    """The names of the rules, by rejections per second on ``texts``, most first."""
-    seconds, rejected = dict.fromkeys(RULES, 1e-9), dict.fromkeys(RULES, 0.01)
+    """The names of the rules, by rejections per second on ``texts``, most first; of those without any, the quickest."""
+    seconds, rejected = dict.fromkeys(RULES, 1e-9), dict.fromkeys(RULES, 0)
     for text in texts:
         n = text_counts(text)
         for name, rejects in RULES.items() if not fails_base(n) else ():
             began = time.perf_counter()
             rejected[name] += rejects(text, n)
             seconds[name] += time.perf_counter() - began
-    return sorted(RULES, key=lambda name: rejected[name] / seconds[name], reverse=True)
+    return sorted(RULES, key=lambda name: (-rejected[name] / seconds[name], seconds[name]))
 
 
 def measured_order(texts: DataFrame, sample: int = SAMPLE) -> list[str]:
