@@ -4,11 +4,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from wardstat.modeling import metrics
 from wardstat.modeling.features import fit_layout, with_features
-from wardstat.modeling.models import logistic_regression, random_forest
+from wardstat.modeling.models import boosted_trees, logistic_regression, random_forest
 from wardstat.modeling.risk import risk_score
 from wardstat.modeling.split import class_quotas, stratified_split
 
@@ -144,3 +145,12 @@ def test_risk_score_by_hand(spark):
 
 def test_forest_keeps_no_node_ids(spark):
     assert not random_forest("label").getCacheNodeIds()  # four bytes a row and tree, on disk once memory is full
+
+
+def test_boosted_trees_keep_no_node_ids(spark):
+    rows = [(i % 3 % 2, Vectors.dense(i % 3 + i % 7, i % 5)) for i in range(200)]
+    table = spark.createDataFrame(rows, ["label", "features"])
+    found = boosted_trees("label", max_iter=2)
+    assert not found.getCacheNodeIds()  # storing them anew at every level takes longer than finding them
+    trees = lambda model: model.toDebugString.split("\n", 1)[1]
+    assert trees(found.fit(table)) == trees(found.setCacheNodeIds(True).fit(table))
