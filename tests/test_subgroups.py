@@ -6,7 +6,7 @@ from itertools import combinations, product
 import pytest
 
 from wardstat import presets
-from wardstat.operators.subgroups import excess_subgroups
+from wardstat.operators.subgroups import N, POSITIVE, count_cells, excess_subgroups
 from wardstat.plans import common, patterns
 
 
@@ -47,6 +47,20 @@ def test_subgroups_equal_brute_force(spark, seed):
     assert got == brute_force(rows, columns, at_least, 4) and got
 
 
+def test_cells_are_counted_without_copying_rows(spark, capsys):
+    """Several parts in one task, with nulls: the same sums as grouping by each set of columns."""
+    table = spark.range(0, 25_000, 1, 1).selectExpr(
+        "nullif(id % 7, 3) as a", "nullif(concat('v', id % 5), 'v2') as b", "id % 3 as c", f"id % 4 as {N}", f"id % 2 as {POSITIVE}")
+    sets = {0: ("a", "b"), 1: ("b", "c")}
+    found = count_cells(table, sets, at_once=10_000)
+    found.explain()
+    assert "Expand" not in capsys.readouterr().out
+    for grouping, chosen in sets.items():
+        cells = found.where(f"id = {grouping}").select(*chosen, N, POSITIVE).collect()
+        plain = table.groupBy(*chosen).agg({N: "sum", POSITIVE: "sum"}).select(*chosen, f"sum({N})", f"sum({POSITIVE})").collect()
+        assert {tuple(r) for r in cells} == {tuple(r) for r in plain} and len(cells) == len(plain)
+
+
 def test_no_excess_no_groups(spark):
     same = spark.createDataFrame([("x", 1, 1)] * 3, "a string, n int, y int")
     assert excess_subgroups(same, "y", ["a"], ["n"]).isEmpty()

@@ -8,11 +8,12 @@ different values, not on the number of rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,8 @@ from wardstat.session import work_dir
 FOUND = "gain string, conditions array<struct<column: string, value: string>>"
 #: Columns of counts, named apart from any column of the table.
 N, POSITIVE = "__n", "__positive"
+#: Rows counted together in a task, about 50 MB of them.
+COUNTED_ROWS = 500_000
 
 
 def phrase(column: str, value: object, ordered: bool) -> str:
@@ -86,6 +89,44 @@ def best_conditions(cells: pd.DataFrame, gains: np.ndarray, columns: Sequence[st
     return (-best[0], best[3]) if best else None
 
 
+def _cells(part: pa.Table, chosen: Sequence[str], grouping: int, schema: pa.Schema) -> pa.Table:
+    """Sums of ``part`` by the values of the ``chosen`` columns; the other columns are null."""
+    found = part.group_by(list(chosen), use_threads=False).aggregate([(N, "sum"), (POSITIVE, "sum")])
+    known = {"id": pa.repeat(pa.scalar(grouping, pa.int64()), len(found)), N: found[f"{N}_sum"], POSITIVE: found[f"{POSITIVE}_sum"],
+             **{c: found[c] for c in chosen}}
+    return pa.table([known.get(f.name, pa.nulls(len(found), f.type)) for f in schema], schema.names)
+
+
+def count_cells(rows: DataFrame, sets: dict[int, Sequence[str]], at_once: int = COUNTED_ROWS) -> DataFrame:
+    """The counts of ``rows`` summed by each of the ``sets`` of columns, whose key is the result's ``id``.
+
+    Tasks sum up ``at_once`` rows or a few more for one set after the other. Only these sums are shuffled, where grouping sets
+    would first copy every row once for each set.
+    """
+    columns = [c for c in rows.columns if c not in (N, POSITIVE)]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            part = pa.Table.from_batches(waiting)
+            schema = part.schema.insert(0, pa.field("id", pa.int64()))
+            for grouping, chosen in sets.items():
+                yield from _cells(part, chosen, grouping, schema).to_batches(max_chunksize=50_000)
+
+        for batch in batches:
+            waiting.append(batch)
+            size += len(batch)
+            if size >= at_once:
+                yield from counted()
+                waiting, size = [], 0
+        if size:
+            yield from counted()
+
+    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+    return rows.mapInArrow(count, f"id long, {types}").groupBy("id", *columns).agg(*[F.sum(c).alias(c) for c in (N, POSITIVE)])
+
+
 def excess_subgroups(rows: DataFrame, target: str, equal: Sequence[str], at_least: Sequence[str],
                      conditions: int = 3, count: int = 10) -> DataFrame:
     """Up to ``count`` separate groups: rank, conditions, total_encounters, readmitted_count, excess.
@@ -104,22 +145,17 @@ def excess_subgroups(rows: DataFrame, target: str, equal: Sequence[str], at_leas
     totals = [F.sum(c).alias(c) for c in (N, POSITIVE)]
     left = rows.groupBy(*columns).agg(F.count("*").alias(N), F.sum(F.col(target).cast("long")).alias(POSITIVE)).checkpoint(eager=True)
     everyone, positive = left.agg(F.coalesce(F.sum(N), F.lit(0)), F.coalesce(F.sum(POSITIVE), F.lit(0))).first()
-    tried = list(combinations(columns, min(conditions, len(columns))))
-    # In the grouping id a column's bit is 0 where the set has it; the first column has the highest bit.
-    ids = {sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in chosen): chosen for chosen in tried}
+    ids = dict(enumerate(combinations(columns, min(conditions, len(columns)))))
     # Gains are compared as integers: excess times the number of rows. Beyond 64 bits Python's own are used.
     kind = np.int64 if everyone < 2 ** 31 else object
 
-    def counted(part: DataFrame) -> DataFrame:
-        return part.groupingSets([[F.col(c) for c in chosen] for chosen in tried], *columns).agg(F.grouping_id().alias("id"), *totals)
-
     def search(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
         gains = cells[POSITIVE].to_numpy().astype(kind) * everyone - cells[N].to_numpy().astype(kind) * positive
         best = best_conditions(cells, gains, ids[key[0]], at_least)
         found = [(str(best[0]), [{"column": c, "value": v} for c, v in best[1]])] if best else []
         return pd.DataFrame(found, columns=["gain", "conditions"])
 
-    table, result = counted(left).checkpoint(eager=True), []
+    table, result = count_cells(left, ids).checkpoint(eager=True), []
     text = lambda found: [phrase(c["column"], c["value"], c["column"] in at_least) for c in found["conditions"]]
     while len(result) < count:
         found = table.groupBy("id").applyInPandas(search, FOUND).collect()  # at most one row a set of columns
@@ -136,6 +172,6 @@ def excess_subgroups(rows: DataFrame, target: str, equal: Sequence[str], at_leas
         result.append((len(result) + 1, text(best), size[N], size[POSITIVE], int(best["gain"]) / everyone))
         left = left.where(~meets)
         # Emptied cells stay: their values still count as found in the column.
-        less = counted(taken).withColumns({c: -F.col(c) for c in (N, POSITIVE)})
+        less = count_cells(taken, ids).withColumns({c: -F.col(c) for c in (N, POSITIVE)})
         table = table.unionByName(less).groupBy("id", *columns).agg(*totals).checkpoint(eager=True)
     return spark.createDataFrame(result, "rank int, conditions array<string>, total_encounters long, readmitted_count long, excess double")
